@@ -7,11 +7,11 @@ Every function takes the session and the folder holding the stored tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nftlake.operators import catalog, reports, tokens as tok, trends, valuation
-from nftlake.operators import traders, pricing
-from nftlake.sources.tables import read_token_raw, read_transfers
+from nftlake.operators import catalog, graph, holdings, learn, market, pricing, reports, trades, traders, trends
+from nftlake.operators import tokens as tok
+from nftlake.operators import valuation
+from nftlake.sources.tables import read_token_raw, read_trade_raw, read_transfers
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,3 +169,82 @@ def tokens_with_trait(spark: SparkSession, tables_dir: str, trait_type: str = "B
 
 def quarantine_token_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tok.quarantine_token_documents(read_token_raw(spark, tables_dir))
+
+
+# --- sales, ownership, prices, traits, graph and models -----------------------------
+
+def parse_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.parse_trades(read_trade_raw(spark, tables_dir))
+
+
+def sale_volume_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.sale_volume_by_currency(read_trade_raw(spark, tables_dir))
+
+
+def marketplace_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.marketplace_share(read_trade_raw(spark, tables_dir))
+
+
+def trade_transfer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.trade_transfer_reconciliation(read_trade_raw(spark, tables_dir), read_transfers(spark, tables_dir))
+
+
+def collection_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trades.collection_case_conflicts(read_transfers(spark, tables_dir), read_token_raw(spark, tables_dir),
+                                            read_trade_raw(spark, tables_dir))
+
+
+def current_token_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holdings.current_token_holders(read_transfers(spark, tables_dir))
+
+
+def collection_holder_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holdings.collection_holder_counts(read_transfers(spark, tables_dir))
+
+
+def holding_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holdings.holding_periods(read_transfers(spark, tables_dir))
+
+
+def token_flip_profits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holdings.token_flip_profits(read_transfers(spark, tables_dir))
+
+
+def wash_trade_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return holdings.wash_trade_cycles(read_transfers(spark, tables_dir))
+
+
+def price_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.price_anomaly_flags(read_transfers(spark, tables_dir))
+
+
+def trait_rarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.trait_rarity_scores(_tokens(spark, tables_dir))
+
+
+def trait_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.trait_price_premium(read_transfers(spark, tables_dir), _tokens(spark, tables_dir))
+
+
+def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.approx_distinct_buyers(read_transfers(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.approx_price_quantiles(read_transfers(spark, tables_dir))
+
+
+def wallet_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.wallet_communities(read_transfers(spark, tables_dir))
+
+
+def wallet_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.wallet_rank(read_transfers(spark, tables_dir))
+
+
+def sale_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.sale_price_model(read_trade_raw(spark, tables_dir), _tokens(spark, tables_dir))
+
+
+def wallet_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.wallet_clusters(read_transfers(spark, tables_dir))

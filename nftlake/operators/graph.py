@@ -88,7 +88,7 @@ def wallet_rank(transfers: DataFrame, damping: float = 0.85, rel_error: float =
     fixed point; as no rank is below ``(1 - damping) / N``, stopping at
     ``delta <= rel_error * (1 - damping)**2 / (damping * N)`` bounds each
     rank's relative error by ``rel_error``. The change is checked every
-    ``check_every`` rounds, when the lineage is also cut.
+    ``check_every`` rounds; the lineage is cut every round.
     """
     nodes = _checkpoint(wallet_nodes(transfers))
     n = nodes.count()
@@ -115,12 +115,12 @@ def wallet_rank(transfers: DataFrame, damping: float = 0.85, rel_error: float =
             "address", "has_out", "old",
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("d") / F.lit(n)))
             .alias("rank"))
-        if i % check_every == 0 or i == max_rounds:
-            nxt = _checkpoint(nxt)
+        # Each round reads the previous ranks three times; checkpointing every
+        # round keeps the plan one round deep.
+        nxt = _checkpoint(nxt)
+        ranks = nxt.select("address", "has_out", "rank")
+        if i % check_every == 0:
             delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
-            ranks = nxt.select("address", "has_out", "rank")
-            if delta < tol:
+            if delta <= tol:
                 break
-        else:
-            ranks = nxt.select("address", "has_out", "rank")
     return ranks.select("address", "rank")

@@ -92,12 +92,16 @@ def trade_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mint_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top minters with alias, plus minted-collection, contract-type and type-per-collection tables."""
+    # Four tables read the same four token columns: parse the documents once.
     tokens = tok.canonical_tokens(read_token_raw(spark, tables_dir)).select(
-        "nft_address", "name", "contract_type", "minter_address")
-    minters = _store(spark, catalog.top_minters(tokens), "full_top_minters")
-    _store(spark, catalog.top_minted_collections(tokens), "full_top_minted_collections")
-    _store(spark, catalog.contract_type_counts(tokens), "full_contract_type_count")
-    _store(spark, catalog.collection_contract_types(tokens), "full_contract_types_in_collection")
+        "nft_address", "name", "contract_type", "minter_address").persist()
+    try:
+        minters = _store(spark, catalog.top_minters(tokens), "full_top_minters")
+        _store(spark, catalog.top_minted_collections(tokens), "full_top_minted_collections")
+        _store(spark, catalog.contract_type_counts(tokens), "full_contract_type_count")
+        _store(spark, catalog.collection_contract_types(tokens), "full_contract_types_in_collection")
+    finally:
+        tokens.unpersist()
     return minters
 
 

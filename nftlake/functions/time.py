@@ -41,7 +41,7 @@ def utc_month_start(c: Column | str) -> Column:
 def utc_month_label(c: Column | str) -> Column:
     """``yyyy-MM`` of the instant's UTC month."""
     d = utc_day(c)
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))
 
 
 def load_time(as_of: Column | str | None = None) -> Column:

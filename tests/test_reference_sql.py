@@ -8,65 +8,34 @@ import pytest
 
 from nftlake.plans import analytics, jobs
 from nftlake.plans.reference_sql import statements
+from nftlake.streaming import ingest as ingest_streams
+from nftlake.streaming import market as market_streams
 from tests.compare import duck, same_rows
 
-QUERIES = {
-    "token_value_change": jobs.token_value_change,
-    "token_first_transfer": analytics.token_first_transfer,
-    "token_last_transfer": analytics.token_last_transfer,
-    "appreciation_extremes": analytics.appreciation_extremes,
-    "traded_extremes": analytics.traded_extremes,
-    "top_traders": jobs.top_traders,
-    "trade_trends": jobs.trade_trends,
-    "mint_rankings": jobs.mint_rankings,
-    "buyer_volume": jobs.buyer_volume,
-    "seller_volume": jobs.seller_volume,
-    "collection_info": jobs.collection_info,
-    "collection_token_counts": jobs.collection_token_counts,
-    "collection_price_volatility": jobs.collection_price_volatility,
-    "transfers_with_collection": analytics.transfers_with_collection,
-    "named_collection_trades": analytics.named_collection_trades,
-    "named_token_value_change": analytics.named_token_value_change,
-    "collection_overview": analytics.collection_overview,
-    "seller_minters": analytics.seller_minters,
-    "wallet_overview": analytics.wallet_overview,
-    "wallet_net_flow": analytics.wallet_net_flow,
-    "top_minted_collections": analytics.top_minted_collections,
-    "contract_type_counts": analytics.contract_type_counts,
-    "collection_contract_types": analytics.collection_contract_types,
-    "top_collections_preview": analytics.top_collections_preview,
-    "report_top_buyers": analytics.report_top_buyers,
-    "report_top_sellers": analytics.report_top_sellers,
-    "report_avg_price_by_symbol": analytics.report_avg_price_by_symbol,
-    "report_top_minted": analytics.report_top_minted,
-    "report_top_traded": analytics.report_top_traded,
-    "report_collection_gain": analytics.report_collection_gain,
-    "report_gain_distribution": analytics.report_gain_distribution,
-    "report_token_counts": analytics.report_token_counts,
-    "report_buyers": analytics.report_buyers,
-    "report_sellers": analytics.report_sellers,
-    "report_popular_collections": analytics.report_popular_collections,
-    "minter_profit_loss": analytics.minter_profit_loss,
-    "top_tokens_per_month": analytics.top_tokens_per_month,
-    "collection_participants": analytics.collection_participants,
-    "participants_per_month": analytics.participants_per_month,
-    "monthly_collection_stats": analytics.monthly_collection_stats,
-    "valid_token_json": analytics.valid_token_json,
-    "tokens_with_trait": analytics.tokens_with_trait,
-}
+MODULES = [jobs, analytics, market_streams, ingest_streams]
+
+
+def query(name):
+    for m in MODULES:
+        fn = getattr(m, name, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)
+
 
 SQL = statements()
 
 
 def test_every_statement_has_a_query():
-    assert set(SQL) <= set(QUERIES)
+    for name in SQL:
+        assert callable(query(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
-    got = QUERIES[name](spark, tables).collect()
+    got = query(name)(spark, tables).collect()
     want = duck(tables).sql(SQL[name]).fetchall()
     ok, why = same_rows(got, want)
     assert ok, f"{name} on {folder}: {why}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nftlake.operators.ranking import number_rows, top_k_per_group
 
 
-def rows(df):
+def collected(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
@@ -21,10 +21,10 @@ def test_number_rows_matches_window(spark, partitions):
     order = [F.col("score").desc(), F.col("key").asc()]
     got = number_rows(df, order, within=["g"], name="rn", partitions=partitions)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    assert rows(got) == rows(want)
+    assert collected(got) == collected(want)
     whole = number_rows(df, [F.col("g").asc_nulls_last(), *order], name="rn", partitions=partitions)
     want_whole = df.withColumn("rn", F.row_number().over(Window.orderBy(F.col("g").asc_nulls_last(), *order)))
-    assert rows(whole) == rows(want_whole)
+    assert collected(whole) == collected(want_whole)
 
 
 def test_salted_top_k_is_exact(spark):
@@ -34,4 +34,4 @@ def test_salted_top_k_is_exact(spark):
     order = [F.col("count").desc(), F.col("token").asc()]
     got = top_k_per_group(df, ["month"], order, 5, salt_of=F.col("token"), salts=7)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order))).where("rank <= 5")
-    assert rows(got) == rows(want.withColumn("rank", F.col("rank").cast("bigint")))
+    assert collected(got) == collected(want.withColumn("rank", F.col("rank").cast("bigint")))

@@ -262,3 +262,42 @@ def flatten_transfer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_trade_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.explode_trade_tokens(read_api_pages(spark, tables_dir))
+
+
+def refresh_dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recomputes every dashboard sheet in one run and writes one table per sheet.
+
+    The canonical token set and the token value changes feed several sheets,
+    so each is written once to a staging table and read back, instead of
+    being recomputed per sheet. Returns one row per sheet with its row count.
+    """
+    from nftlake.operators import reports
+
+    transfers = read_transfers(spark, tables_dir)
+    staged_tokens = _store(spark, tok.canonical_tokens(read_token_raw(spark, tables_dir)).select(
+        "nft_address", "token_address", "token_id", "name", "symbol", "contract_type", "minter_address"),
+        "dashboard_staging/tokens")
+    staged_changes = _store(spark, valuation.token_value_change(transfers), "dashboard_staging/value_changes")
+    info = catalog.collection_info(staged_tokens)
+    gains = reports.collection_gain(staged_changes, staged_tokens)
+    sheets = {
+        "report_top_buyers": traders.ranked_wallets(transfers, "buyer"),
+        "report_top_sellers": traders.ranked_wallets(transfers, "seller"),
+        "report_avg_price_by_symbol": reports.avg_price_by_symbol(transfers, info),
+        "report_top_minted": catalog.minted_per_name(staged_tokens),
+        "report_top_traded": reports.top_traded(transfers, staged_tokens),
+        "report_collection_gain": gains,
+        "report_token_counts": catalog.token_counts_at_least(staged_tokens, 100),
+        "report_buyers": traders.collection_buyers(transfers),
+        "report_sellers": traders.collection_sellers(transfers),
+        "report_popular_collections": reports.popular_collections(transfers, staged_tokens),
+    }
+    counts = []
+    for name, df in sheets.items():
+        stored = _store(spark, df, f"dashboard/{name}")
+        if name == "report_collection_gain":
+            _store(spark, reports.gain_distribution(stored), "dashboard/report_gain_distribution")
+        counts.append((name, stored.count()))
+    counts.append(("report_gain_distribution",
+                   spark.read.parquet(locations.result_path(spark, "dashboard/report_gain_distribution")).count()))
+    return spark.createDataFrame(counts, "sheet string, rows bigint")

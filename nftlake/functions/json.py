@@ -91,3 +91,14 @@ def json_whole_number(doc: Column, path: str) -> Column:
 def json_has_key(doc: Column, key: str) -> Column:
     """True when the top-level object has ``key`` (a JSON null counts as present)."""
     return field(doc, key).isNotNull()
+
+
+def with_document(df, text: str = "json_data", name: str = "doc"):
+    """Adds ``name``, the parsed VARIANT of column ``text``, computed once per row.
+
+    The parse is produced by exploding a one-element array. Filters on the
+    document then stay above the parse: Catalyst would otherwise push them
+    below a plain projection and substitute the parse into every condition,
+    parsing the same text once per condition.
+    """
+    return df.select(*df.columns, F.explode(F.array(parse_document(text))).alias(name))

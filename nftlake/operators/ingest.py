@@ -30,7 +30,7 @@ def page_items(pages: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     a list. ``items`` has one row per element, with the page columns, the
     element's position and ``item`` (VARIANT) and ``item_json`` (its text).
     """
-    p = pages.where(F.col("feed") == F.lit(feed)).select(*PAGE_COLUMNS).withColumn("doc", J.parse_document("body"))
+    p = J.with_document(pages.where(F.col("feed") == F.lit(feed)).select(*PAGE_COLUMNS), "body")
     result = F.try_variant_get(F.col("doc"), "$.d.result", "array<variant>")
     good = J.json_is_valid_object("body", F.col("doc")) & result.isNotNull()
     tagged = p.withColumn("__good", F.coalesce(good, F.lit(False)))
@@ -261,7 +261,7 @@ def update_progress(progress: DataFrame, pages: DataFrame) -> DataFrame:
     per distinct page number, added to the stored count; a NULL latest
     cursor, or pages covering a non-zero total, finishes the crawl.
     """
-    p = pages.select(*PAGE_COLUMNS).withColumn("doc", J.parse_document("body"))
+    p = J.with_document(pages.select(*PAGE_COLUMNS), "body")
     total = J.json_whole_number(F.col("doc"), "total")
     page = J.json_whole_number(F.col("doc"), "page")
     size = J.json_whole_number(F.col("doc"), "page_size")

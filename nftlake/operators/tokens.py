@@ -26,8 +26,8 @@ def valid_token_json(raw: DataFrame) -> DataFrame:
 
 
 def with_document(df: DataFrame, text: str = "json_data", name: str = "doc") -> DataFrame:
-    """Adds the parsed VARIANT of ``text``."""
-    return df.withColumn(name, J.parse_document(text))
+    """Adds the parsed VARIANT of ``text`` (parsed once per row)."""
+    return J.with_document(df, text, name)
 
 
 def valid_token_objects(raw: DataFrame) -> DataFrame:

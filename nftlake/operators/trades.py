@@ -26,7 +26,7 @@ def _token_ids(doc) -> F.Column:
 
 def parse_trades(raw_trades: DataFrame) -> DataFrame:
     """Typed trade rows from sale documents; invalid JSON gives nothing, repeats stay."""
-    d = raw_trades.select("nft_address", "token_id", "json_data").withColumn("doc", J.parse_document("json_data"))
+    d = J.with_document(raw_trades.select("nft_address", "token_id", "json_data"))
     d = d.where(J.json_is_valid_object("json_data", F.col("doc")))
     doc = F.col("doc")
     return d.select(
@@ -50,7 +50,7 @@ def sales(raw_trades: DataFrame) -> DataFrame:
     """One row per sale (transaction): the least document among its valid rows, parsed."""
     v = raw_trades.select("transaction_hash", "json_data").where(J.json_is_valid("json_data"))
     one = v.groupBy("transaction_hash").agg(F.min("json_data").alias("json_data"))
-    d = one.withColumn("doc", J.parse_document("json_data"))
+    d = J.with_document(one)
     doc = F.col("doc")
     ids = _token_ids(doc)
     return d.select(
@@ -91,7 +91,7 @@ def trade_transfer_reconciliation(raw_trades: DataFrame, transfers: DataFrame) -
     """Each sale token checked against transfers: 'ok', 'missing' or 'buyer_mismatch'."""
     v = raw_trades.select("transaction_hash", "token_id", "json_data").where(J.json_is_valid("json_data"))
     one = v.groupBy("transaction_hash", "token_id").agg(F.min("json_data").alias("json_data"))
-    d = one.withColumn("doc", J.parse_document("json_data"))
+    d = J.with_document(one)
     sale_tokens = d.select(
         "transaction_hash", "token_id",
         J.json_string(F.col("doc"), "token_address").alias("token_address"),

@@ -7,6 +7,11 @@ split over many tasks), numbers rows inside each partition, and adds the
 count of earlier rows of the same group held by earlier partitions. The only
 extra data is one small row per (partition, group).
 
+The range boundaries come from sampling, and the partition counts and the
+rows must see the same boundaries, so the sorted, tagged rows are written
+once with a reliable ``checkpoint()`` and both steps read that copy. This
+also means a lost executor can never renumber rows.
+
 Per-group top-k uses a salted two-step window: each group is first cut to
 its best k rows within salt buckets, then the at most ``salt * k``
 survivors are ranked. The result is exact because a group's top k rows are
@@ -20,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nftlake.sources.locations import checkpoint_root
+
 _PART = "__part"
 _POS = "__pos"
 
@@ -47,12 +54,13 @@ def number_rows(
     within = list(within or [])
     n = partitions or _shuffle_partitions(df)
     keys = [_group_sort(c) for c in within] + list(order)
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-    )
+    ).checkpoint(eager=True)
     stats = tagged.groupBy(_PART, *within).agg(
         F.count(F.lit(1)).alias("__rows"), F.min(_POS).alias("__first")
     )

@@ -36,22 +36,25 @@ def valid_token_objects(raw: DataFrame) -> DataFrame:
     return d.where(J.json_is_valid_object("json_data", F.col("doc")))
 
 
+COMMON_FIELDS = ("name", "symbol", "contract_type", "minter_address")
+
+
 def canonical_tokens(raw: DataFrame) -> DataFrame:
     """One row per token key, earliest fetch first, with the common string fields.
 
     Fields are JSON strings; a missing key, a JSON null or a non-string value
-    gives NULL. ``doc`` carries the parsed document for callers that need
-    more (attributes, metadata).
+    gives NULL. Each document is parsed once, before the shuffle; the
+    fields travel with the winning fetch. ``doc`` re-parses only the winning
+    documents, and only for callers that read it (attributes, metadata).
     """
-    valid = raw.select(*RAW_COLUMNS).where(J.json_is_valid_object("json_data"))
-    winners = valid.groupBy(*TOKEN_KEY).agg(F.min(F.struct("insert_date", "json_data")).alias("w"))
-    t = winners.select(*TOKEN_KEY, F.col("w.insert_date").alias("insert_date"),
-                       F.col("w.json_data").alias("json_data"))
-    t = with_document(t)
-    return t.select(
-        *TOKEN_KEY, "insert_date", "json_data", "doc",
-        *[J.json_string(F.col("doc"), f).alias(f) for f in ("name", "symbol", "contract_type", "minter_address")],
-    )
+    d = with_document(raw.select(*RAW_COLUMNS)).where(J.json_is_valid_object("json_data", F.col("doc")))
+    fields = [J.json_string(F.col("doc"), f).alias(f) for f in COMMON_FIELDS]
+    d = d.select(*TOKEN_KEY, "insert_date", "json_data", *fields)
+    winners = d.groupBy(*TOKEN_KEY).agg(F.min(F.struct("insert_date", "json_data", *COMMON_FIELDS)).alias("w"))
+    return winners.select(
+        *TOKEN_KEY, *[F.col("w." + c).alias(c) for c in ("insert_date", "json_data", *COMMON_FIELDS)],
+    ).withColumn("doc", J.parse_document("json_data")).select(
+        *TOKEN_KEY, "insert_date", "json_data", "doc", *COMMON_FIELDS)
 
 
 def parse_tokens_strict(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,17 @@ def _store(spark: SparkSession, df: DataFrame, table: str, partition_by: list[st
     return spark.read.parquet(path)
 
 
+def _store_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Builds and writes independent result tables as concurrent Spark jobs; returns each read back.
+
+    Each value builds its table's DataFrame; building may itself run jobs
+    (ranking checkpoints), so it happens inside the worker as well.
+    """
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        futures = {name: pool.submit(lambda n=name, b=build: _store(spark, b(), n)) for name, build in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -62,31 +75,34 @@ def collection_price_volatility(spark: SparkSession, tables_dir: str) -> DataFra
     stats = pricing.collection_price_stats(read_transfers(spark, tables_dir), info)
     stored = _store(spark, stats, "nft_collection_price_stats")
     keys = ["collection_address", "collection_name", "collection_symbol"]
-    _store(spark, stored.select(*keys, "avg_price"), "full_nft_collections_avg_price")
-    _store(spark, stored.select(*keys, "mean_price"), "full_nft_collections_mean_price")
-    _store(spark, stored.select(*keys, "variance"), "full_nft_collections_variance_price")
+    _store_all(spark, {
+        "full_nft_collections_avg_price": lambda: stored.select(*keys, "avg_price"),
+        "full_nft_collections_mean_price": lambda: stored.select(*keys, "mean_price"),
+        "full_nft_collections_variance_price": lambda: stored.select(*keys, "variance"),
+    })
     return stored
 
 
 def top_traders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfers per buying and per selling wallet with alias, as two tables."""
     both = _store(spark, traders.top_traders(read_transfers(spark, tables_dir)), "wallet_trade_counts")
-    _store(spark, both.where(F.col("role") == "buyer").select(
-        F.col("address").alias("buyer_address"), "count", F.col("alias").alias("buyer_name")),
-        "full_buyers_trades_count")
-    _store(spark, both.where(F.col("role") == "seller").select(
-        F.col("address").alias("seller_address"), "count", F.col("alias").alias("seller_name")),
-        "full_sellers_trades_count")
+    _store_all(spark, {
+        "full_buyers_trades_count": lambda: both.where(F.col("role") == "buyer").select(
+            F.col("address").alias("buyer_address"), "count", F.col("alias").alias("buyer_name")),
+        "full_sellers_trades_count": lambda: both.where(F.col("role") == "seller").select(
+            F.col("address").alias("seller_address"), "count", F.col("alias").alias("seller_name")),
+    })
     return both
 
 
 def trade_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfers per token and per collection, as a collection table and a token table."""
     t = _store(spark, trends.trade_trends(read_transfers(spark, tables_dir)), "token_and_collection_trades")
-    _store(spark, t.select("nft_address", F.col("collection_count").alias("count")).dropDuplicates(["nft_address"]),
-           "full_trades_by_collection")
-    _store(spark, t.select("nft_address", "token_id", F.col("token_count").alias("count")),
-           "full_token_trades_by_collection")
+    _store_all(spark, {
+        "full_trades_by_collection": lambda: t.select("nft_address", F.col("collection_count").alias("count"))
+        .dropDuplicates(["nft_address"]),
+        "full_token_trades_by_collection": lambda: t.select("nft_address", "token_id", F.col("token_count").alias("count")),
+    })
     return t
 
 
@@ -96,13 +112,16 @@ def mint_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = tok.canonical_tokens(read_token_raw(spark, tables_dir)).select(
         "nft_address", "name", "contract_type", "minter_address").persist()
     try:
-        minters = _store(spark, catalog.top_minters(tokens), "full_top_minters")
-        _store(spark, catalog.top_minted_collections(tokens), "full_top_minted_collections")
-        _store(spark, catalog.contract_type_counts(tokens), "full_contract_type_count")
-        _store(spark, catalog.collection_contract_types(tokens), "full_contract_types_in_collection")
+        tokens.count()
+        stored = _store_all(spark, {
+            "full_top_minters": lambda: catalog.top_minters(tokens),
+            "full_top_minted_collections": lambda: catalog.top_minted_collections(tokens),
+            "full_contract_type_count": lambda: catalog.contract_type_counts(tokens),
+            "full_contract_types_in_collection": lambda: catalog.collection_contract_types(tokens),
+        })
     finally:
         tokens.unpersist()
-    return minters
+    return stored["full_top_minters"]
 
 
 def buyer_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,25 +298,20 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame
         "dashboard_staging/tokens")
     staged_changes = _store(spark, valuation.token_value_change(transfers), "dashboard_staging/value_changes")
     info = catalog.collection_info(staged_tokens)
-    gains = reports.collection_gain(staged_changes, staged_tokens)
     sheets = {
-        "report_top_buyers": traders.ranked_wallets(transfers, "buyer"),
-        "report_top_sellers": traders.ranked_wallets(transfers, "seller"),
-        "report_avg_price_by_symbol": reports.avg_price_by_symbol(transfers, info),
-        "report_top_minted": catalog.minted_per_name(staged_tokens),
-        "report_top_traded": reports.top_traded(transfers, staged_tokens),
-        "report_collection_gain": gains,
-        "report_token_counts": catalog.token_counts_at_least(staged_tokens, 100),
-        "report_buyers": traders.collection_buyers(transfers),
-        "report_sellers": traders.collection_sellers(transfers),
-        "report_popular_collections": reports.popular_collections(transfers, staged_tokens),
+        "report_top_buyers": lambda: traders.ranked_wallets(transfers, "buyer"),
+        "report_top_sellers": lambda: traders.ranked_wallets(transfers, "seller"),
+        "report_avg_price_by_symbol": lambda: reports.avg_price_by_symbol(transfers, info),
+        "report_top_minted": lambda: catalog.minted_per_name(staged_tokens),
+        "report_top_traded": lambda: reports.top_traded(transfers, staged_tokens),
+        "report_collection_gain": lambda: reports.collection_gain(staged_changes, staged_tokens),
+        "report_token_counts": lambda: catalog.token_counts_at_least(staged_tokens, 100),
+        "report_buyers": lambda: traders.collection_buyers(transfers),
+        "report_sellers": lambda: traders.collection_sellers(transfers),
+        "report_popular_collections": lambda: reports.popular_collections(transfers, staged_tokens),
     }
-    counts = []
-    for name, df in sheets.items():
-        stored = _store(spark, df, f"dashboard/{name}")
-        if name == "report_collection_gain":
-            _store(spark, reports.gain_distribution(stored), "dashboard/report_gain_distribution")
-        counts.append((name, stored.count()))
-    counts.append(("report_gain_distribution",
-                   spark.read.parquet(locations.result_path(spark, "dashboard/report_gain_distribution")).count()))
+    stored = _store_all(spark, {f"dashboard/{name}": build for name, build in sheets.items()})
+    stored["dashboard/report_gain_distribution"] = _store(
+        spark, reports.gain_distribution(stored["dashboard/report_collection_gain"]), "dashboard/report_gain_distribution")
+    counts = [(name.split("/", 1)[1], df.count()) for name, df in stored.items()]
     return spark.createDataFrame(counts, "sheet string, rows bigint")

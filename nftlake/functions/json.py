@@ -88,6 +88,13 @@ def json_whole_number(doc: Column, path: str) -> Column:
     )
 
 
+def json_integer(doc: Column, path: str) -> Column:
+    """A BIGINT when the field is a JSON integer; NULL for text, decimals and anything else."""
+    v = field(doc, path)
+    return F.when(F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
+                  F.try_variant_get(v, "$", "bigint"))
+
+
 def json_has_key(doc: Column, key: str) -> Column:
     """True when the top-level object has ``key`` (a JSON null counts as present)."""
     return field(doc, key).isNotNull()

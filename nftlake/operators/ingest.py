@@ -262,9 +262,9 @@ def update_progress(progress: DataFrame, pages: DataFrame) -> DataFrame:
     cursor, or pages covering a non-zero total, finishes the crawl.
     """
     p = J.with_document(pages.select(*PAGE_COLUMNS), "body")
-    total = J.json_whole_number(F.col("doc"), "total")
-    page = J.json_whole_number(F.col("doc"), "page")
-    size = J.json_whole_number(F.col("doc"), "page_size")
+    total = J.json_integer(F.col("doc"), "total")
+    page = J.json_integer(F.col("doc"), "page")
+    size = J.json_integer(F.col("doc"), "page_size")
     cursor = J.json_string(F.col("doc"), "cursor")
     n_items = F.coalesce(F.size(F.try_variant_get(F.col("doc"), "$.d.result", "array<variant>")), F.lit(0))
     ok = J.json_is_valid_object("body", F.col("doc")) & total.isNotNull() & page.isNotNull() & size.isNotNull()

@@ -1,17 +1,18 @@
 """Ownership over time: current holders, holding periods, resales and cycles.
 
-A token's history is its transfers in chain order. Window functions are
-partitioned by the token (collection and token id), so each task only ever
-holds the history of individual tokens; collection figures are then plain
-aggregations with map-side partial steps.
+A token's history is its transfers in chain order. "Next transfer" values
+come from ``ranking.following``, which range-partitions histories, so even
+a token with a very long history is spread over many tasks; collection
+figures are then plain aggregations with map-side partial steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlake.functions.wei import ZERO_ADDRESS, to_wei, wei_difference
+from nftlake.operators.ranking import following
 
 TOKEN = ["nft_address", "token_id"]
 CHAIN = ["block_timestamp", "block_number", "transaction_index", "log_index"]
@@ -57,14 +58,15 @@ def token_events(transfers: DataFrame, need_addresses: bool = False) -> DataFram
                                                     CHAIN + ["from_address", "to_address", "wei"]])
 
 
-def _chain_window() -> Window:
-    return Window.partitionBy(*TOKEN).orderBy(*[F.col(c).asc_nulls_first() for c in CHAIN], "transaction_hash")
+def _chain_order() -> list:
+    return [*[F.col(c).asc_nulls_first() for c in CHAIN], F.col("transaction_hash").asc_nulls_first()]
 
 
 def holding_periods(transfers: DataFrame) -> DataFrame:
     """Per collection: completed holding periods (transfer to next transfer), mean and longest in days."""
     e = token_events(transfers)
-    nxt = e.withColumn("next_ts", F.lead("block_timestamp").over(_chain_window()))
+    nxt = following(e, TOKEN, _chain_order(), ["block_timestamp"], 1).withColumnRenamed(
+        "next1_block_timestamp", "next_ts")
     p = nxt.where(F.col("next_ts").isNotNull()).withColumn(
         "days", (F.unix_micros("next_ts") - F.unix_micros("block_timestamp")) / F.lit(86_400_000_000.0))
     return p.groupBy("nft_address").agg(
@@ -77,12 +79,11 @@ def holding_periods(transfers: DataFrame) -> DataFrame:
 def token_flip_profits(transfers: DataFrame) -> DataFrame:
     """Each buy followed by the same wallet's sale of the token, with the wei gained or lost."""
     e = token_events(transfers)
-    w = _chain_window()
-    n = e.select(
+    n = following(e, TOKEN, _chain_order(), ["from_address", "block_timestamp", "wei"], 1).select(
         *TOKEN, "to_address", "block_timestamp", "wei",
-        F.lead("from_address").over(w).alias("next_from"),
-        F.lead("block_timestamp").over(w).alias("next_ts"),
-        F.lead("wei").over(w).alias("next_wei"),
+        F.col("next1_from_address").alias("next_from"),
+        F.col("next1_block_timestamp").alias("next_ts"),
+        F.col("next1_wei").alias("next_wei"),
     )
     flips = n.where((F.col("to_address") == F.col("next_from")) & (F.col("to_address") != F.lit(ZERO_ADDRESS)))
     return flips.select(
@@ -95,11 +96,11 @@ def token_flip_profits(transfers: DataFrame) -> DataFrame:
 def wash_trade_cycles(transfers: DataFrame, max_hops: int = 3, within_days: int = 30) -> DataFrame:
     """Runs of 2..max_hops consecutive transfers of a token that return it to the first sender."""
     e = token_events(transfers, need_addresses=True)
-    w = _chain_window()
+    ahead = following(e, TOKEN, _chain_order(), ["to_address", "block_timestamp"], max_hops - 1)
     cols = [*TOKEN, "from_address", "block_timestamp"]
     for k in range(1, max_hops):
-        cols += [F.lead("to_address", k).over(w).alias(f"to_{k}"), F.lead("block_timestamp", k).over(w).alias(f"ts_{k}")]
-    n = e.select(*cols)
+        cols += [F.col(f"next{k}_to_address").alias(f"to_{k}"), F.col(f"next{k}_block_timestamp").alias(f"ts_{k}")]
+    n = ahead.select(*cols)
     limit = F.lit(within_days * 86_400_000_000)
     runs = []
     for k in range(1, max_hops):

@@ -147,3 +147,74 @@ def ordered_slice(df: DataFrame, order: list[Column], offset: int, n: int, name:
     head = df.orderBy(*order).limit(offset + n)
     numbered = head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return numbered.where(F.col(name) > offset)
+
+
+def following(
+    df: DataFrame,
+    within: list[str],
+    order: list[Column],
+    columns: list[str],
+    k: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``next{j}_{c}``: column ``c`` of the j-th following row (j = 1..k) in ``order`` within each group.
+
+    Equivalent to ``lead(c, j)`` over a window partitioned by ``within``, but
+    a large group is not sent to one task: rows are range-partitioned on
+    (group, order) and checkpointed, leads are taken inside each
+    (partition, group) block, and a block's last rows take their leads
+    from the first ``k`` rows of the group's following blocks, a table of at
+    most ``k`` rows per block. ``order`` must be a total order within a
+    group.
+    """
+    n = partitions or _shuffle_partitions(df)
+    keys = [_group_sort(c) for c in within] + list(order)
+    checkpoint_root(df.sparkSession)
+    tagged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+    ).checkpoint(eager=True)
+    block = [_PART, *within]
+    w_local = Window.partitionBy(*block).orderBy(_POS)
+    local = tagged.select(
+        "*",
+        F.row_number().over(w_local).alias("__i"),
+        F.count(F.lit(1)).over(Window.partitionBy(*block)).alias("__n"),
+        *[F.lead(c, j).over(w_local).alias(f"__l{j}_{c}") for j in range(1, k + 1) for c in columns],
+    )
+    # First k rows of every block, in group order; each block start carries the next k rows of its group.
+    heads = local.where(F.col("__i") <= k).select(*within, _PART, _POS, "__i", *columns)
+    w_heads = Window.partitionBy(*within).orderBy(_PART, _POS)
+    starts = heads.select(
+        *within, _PART, "__i",
+        F.array(*[F.lead(F.struct(*columns), j).over(w_heads) for j in range(1, k)]).alias("__rest")
+        if k > 1 else F.array().alias("__rest"),
+        F.struct(*columns).alias("__first"),
+    ).where(F.col("__i") == 1).select(
+        *within, _PART, F.concat(F.array("__first"), F.col("__rest")).alias("__run"))
+    w_blocks = Window.partitionBy(*within).orderBy(_PART)
+    blocks = starts.select(*within, _PART, F.lead(_PART).over(w_blocks).alias("__next"))
+    nxt = starts.select(*[F.col(c).alias("__n_" + c) for c in within], F.col(_PART).alias("__n_part"), "__run")
+    cond = blocks["__next"] == nxt["__n_part"]
+    for c in within:
+        cond = cond & blocks[c].eqNullSafe(nxt["__n_" + c])
+    cont = blocks.join(nxt, cond, "left").select(
+        *[F.col(c).alias("__c_" + c) for c in within], F.col(_PART).alias("__c_part"), F.col("__run").alias("__cont"))
+    cond = local[_PART] == cont["__c_part"]
+    for c in within:
+        cond = cond & local[c].eqNullSafe(cont["__c_" + c])
+    joined = local.join(cont, cond, "left")
+    after = F.col("__n") - F.col("__i")
+    out = joined
+    for j in range(1, k + 1):
+        for c in columns:
+            spill = F.element_at(F.col("__cont"), (F.lit(j) - after).cast("int"))
+            out = out.withColumn(
+                f"next{j}_{c}",
+                F.when(F.lit(j) <= after, F.col(f"__l{j}_{c}")).otherwise(spill[c]),
+            )
+    drop = [_PART, _POS, "__i", "__n", "__cont", "__c_part", *["__c_" + c for c in within],
+            *[f"__l{j}_{c}" for j in range(1, k + 1) for c in columns]]
+    return out.drop(*drop)

@@ -35,3 +35,18 @@ def test_salted_top_k_is_exact(spark):
     got = top_k_per_group(df, ["month"], order, 5, salt_of=F.col("token"), salts=7)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order))).where("rank <= 5")
     assert collected(got) == collected(want.withColumn("rank", F.col("rank").cast("bigint")))
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 32])
+def test_following_matches_lead(spark, partitions):
+    from nftlake.operators.ranking import following
+
+    rnd = random.Random(11)
+    groups = ["hot"] * 6 + ["a", "b", None]
+    rows = [(rnd.choice(groups), rnd.randint(0, 50), f"k{i:04d}", rnd.randint(0, 9)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, t int, key string, v int")
+    order = [F.col("t").asc(), F.col("key").asc()]
+    got = following(df, ["g"], order, ["v", "key"], k=3, partitions=partitions)
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.select("*", *[F.lead(c, j).over(w).alias(f"next{j}_{c}") for j in (1, 2, 3) for c in ("v", "key")])
+    assert collected(got.select(*want.columns)) == collected(want)

@@ -9,12 +9,13 @@ back to the item exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nftlake.functions import json as J
 from nftlake.functions.text import number_or_zero
 from nftlake.functions.time import load_time, parse_block_time
+from nftlake.operators.ranking import number_rows
 from nftlake.sources.schemas import PROGRESS_COLUMNS
 
 PAGE_COLUMNS = ["feed", "nft_address", "fetched_at", "body"]
@@ -218,20 +219,17 @@ def pending_collections(progress: DataFrame) -> DataFrame:
     """Collections of each feed neither finished nor in progress, numbered in crawler order.
 
     Tokens and trades go by ``api_total`` ascending (NULL first), transfers
-    descending (NULL last), ties by address. The window is per feed over
-    the pending rows only (a work list, three groups).
+    descending (NULL last), ties by address. There are only three feeds, so
+    the numbering is range-partitioned rather than one window per feed.
     """
-    p = progress.where(_pending(progress))
-    w = Window.partitionBy("feed").orderBy(*_crawler_order(F.col("feed")))
-    return p.select("feed", "nft_address", "api_total", "api_page", "api_cursor",
-                    F.row_number().over(w).cast("bigint").alias("position"))
+    p = progress.where(_pending(progress)).select("feed", "nft_address", "api_total", "api_page", "api_cursor")
+    return number_rows(p, _crawler_order(F.col("feed")), within=["feed"], name="position")
 
 
 def claim_collections(progress: DataFrame, k: int = 5) -> DataFrame:
     """Every progress row, with the first ``k`` pending rows of each feed marked in progress."""
     p = progress.select(*PROGRESS_COLUMNS).withColumn("__pending", _pending(progress))
-    w = Window.partitionBy("feed", "__pending").orderBy(*_crawler_order(F.col("feed")))
-    ranked = p.withColumn("__r", F.row_number().over(w))
+    ranked = number_rows(p, _crawler_order(F.col("feed")), within=["feed", "__pending"], name="__r")
     claimed = F.col("__pending") & (F.col("__r") <= F.lit(k))
     return ranked.withColumn("in_progress", F.when(claimed, F.lit(True)).otherwise(F.col("in_progress"))).select(
         *PROGRESS_COLUMNS)

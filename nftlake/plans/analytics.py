@@ -248,3 +248,11 @@ def sale_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wallet_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.wallet_clusters(read_transfers(spark, tables_dir))
+
+
+def collection_floor_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.collection_floor_price(read_transfers(spark, tables_dir))
+
+
+def wallet_portfolio_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.wallet_portfolio_value(read_transfers(spark, tables_dir))

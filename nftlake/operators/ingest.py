@@ -129,14 +129,26 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return best.select(*keys, *[F.col("__b." + c).alias(c) for c in order + rest]).select(*df.columns)
 
 
-def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not in ``existing`` (the stored row wins)."""
-    stored = existing.select(*keys).distinct()
+def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:
-        c = incoming[k].eqNullSafe(stored[k])
+        c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
-    return incoming.join(stored, cond, "left_anti")
+    return cond
+
+
+def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``incoming`` whose key is not in ``existing`` (the stored row wins).
+
+    The stored keys are first cut down to those that occur in the incoming
+    batch (a semi-join whose small side is the batch), so the stored table
+    is scanned for its key columns but never shuffled as a whole; the final
+    anti-join then runs between two batch-sized sets.
+    """
+    batch_keys = incoming.select(*keys).distinct()
+    stored = existing.select(*keys)
+    seen = stored.join(batch_keys, _key_match(stored, batch_keys, keys), "left_semi").distinct()
+    return incoming.join(seen, _key_match(incoming, seen, keys), "left_anti")
 
 
 def new_token_rows(pages: DataFrame, stored_raw: DataFrame) -> tuple[DataFrame, DataFrame]:

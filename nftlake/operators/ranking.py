@@ -35,6 +35,12 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _by_range(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
+    """Range partitioning on ``keys``; without a count, adaptive execution may merge
+    neighbouring ranges, which keeps each partition one contiguous key range."""
+    return df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+
+
 def _group_sort(c: str) -> Column:
     return F.col(c).asc_nulls_last()
 
@@ -52,11 +58,10 @@ def number_rows(
     numbers to be deterministic; callers break ties on the grouping keys.
     """
     within = list(within or [])
-    n = partitions or _shuffle_partitions(df)
     keys = [_group_sort(c) for c in within] + list(order)
     checkpoint_root(df.sparkSession)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        _by_range(df, keys, partitions)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
@@ -167,11 +172,10 @@ def following(
     most ``k`` rows per block. ``order`` must be a total order within a
     group.
     """
-    n = partitions or _shuffle_partitions(df)
     keys = [_group_sort(c) for c in within] + list(order)
     checkpoint_root(df.sparkSession)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        _by_range(df, keys, partitions)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())

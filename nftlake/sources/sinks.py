@@ -68,8 +68,8 @@ def read_jdbc_partitioned(
         bounds = spark.read.jdbc(
             url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b", properties=props
         ).first()
-        lower = int(bounds["LO"] if "LO" in bounds.asDict() else bounds["lo"] or 0)
-        upper = int(bounds["HI"] if "HI" in bounds.asDict() else bounds["hi"] or 0)
+        lower = int(bounds[0] or 0)
+        upper = int(bounds[1] or 0)
     return spark.read.jdbc(
         url, table, column=column, lowerBound=lower, upperBound=max(upper, lower + 1),
         numPartitions=num_partitions, properties=props,

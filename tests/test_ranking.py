@@ -13,7 +13,7 @@ def collected(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
+@pytest.mark.parametrize("partitions", [1, 3, 16, None])
 def test_number_rows_matches_window(spark, partitions):
     rnd = random.Random(7)
     rows = [(rnd.choice(["g1", "g2", None, "hot", "hot", "hot"]), rnd.randint(0, 5), f"k{i:04d}") for i in range(500)]
@@ -37,7 +37,7 @@ def test_salted_top_k_is_exact(spark):
     assert collected(got) == collected(want.withColumn("rank", F.col("rank").cast("bigint")))
 
 
-@pytest.mark.parametrize("partitions", [1, 4, 32])
+@pytest.mark.parametrize("partitions", [1, 4, 32, None])
 def test_following_matches_lead(spark, partitions):
     from nftlake.operators.ranking import following
 

@@ -78,49 +78,49 @@ def wallet_communities(transfers: DataFrame, max_rounds: int = 64) -> DataFrame:
     return j.join(sizes, "community").select("address", "community", "size")
 
 
-def wallet_rank(transfers: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, max_rounds: int = 300,
+def wallet_rank(transfers: DataFrame, damping: float = 0.85, rel_error: float = 1e-5, max_rounds: int = 400,
                 check_every: int = 10) -> DataFrame:
     """Stationary random-walk rank over the seller-to-buyer graph weighted by transfer count.
 
-    Dangling wallets spread their rank evenly. Power iteration contracts by
-    ``damping`` per round, so once a round changes the vector by ``delta``
-    (L1), every rank is within ``delta * damping / (1 - damping)`` of the
-    fixed point; as no rank is below ``(1 - damping) / N``, stopping at
-    ``delta <= rel_error * (1 - damping)**2 / (damping * N)`` bounds each
-    rank's relative error by ``rel_error``. The change is checked every
-    ``check_every`` rounds; the lineage is cut every round.
+    With uniform teleport and dangling wallets spreading their rank evenly,
+    the rank vector is ``y / sum(y)`` where ``y = 1/N + damping * P^T y``
+    and ``P`` holds the out-weight shares (rows of dangling wallets are
+    zero). Iterating on ``y`` needs no global dangling total per round, so a
+    round reads the previous vector once: one join and one aggregation.
+
+    Every ``check_every`` rounds the vector is checkpointed and compared with
+    the previous checkpoint: with ``q = damping**check_every`` the remaining
+    L1 error is at most ``q / (1 - q)`` times that change. As every ``y`` is
+    at least ``1/N``, stopping when the change is below
+    ``rel_error * (1 - q) / (2 * q * N)`` keeps each normalised rank within
+    ``rel_error`` relative of the fixed point.
     """
     nodes = _checkpoint(wallet_nodes(transfers))
     n = nodes.count()
     if n == 0:
         return nodes.select("address", F.lit(None).cast("double").alias("rank"))
-    tol = rel_error * (1 - damping) ** 2 / (damping * n)
+    q = damping ** check_every
+    tol = rel_error * (1 - q) / (2 * q * n)
     t = transfers.where(_usable("from_address") & _usable("to_address") & (F.col("from_address") != F.col("to_address")))
     w = t.groupBy(F.col("from_address").alias("u"), F.col("to_address").alias("v")).agg(F.count(F.lit(1)).alias("w"))
     out = w.groupBy("u").agg(F.sum("w").alias("out_weight"))
     edges = _checkpoint(w.join(out, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("p")))
-    has_out = out.select(F.col("u").alias("address"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, "address", "left").select(
-        "address", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
-    ranks = _checkpoint(ranks)
+    base = F.lit(1.0 / n)
+    y = _checkpoint(nodes.select("address", base.alias("y")))
+    previous = y
     for i in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-        flow = ranks.select(F.col("address").alias("u"), "rank").join(edges, "u").groupBy(
-            F.col("v").alias("address")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        base = ranks.select("address", "has_out", F.col("rank").alias("old"))
-        # The dangling total is one row; joining it on a constant key broadcasts that row.
-        nxt = base.join(flow, "address", "left").withColumn("__k", F.lit(1)).join(
-            F.broadcast(dangling.withColumn("__k", F.lit(1))), "__k")
-        nxt = nxt.select(
-            "address", "has_out", "old",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("d") / F.lit(n)))
-            .alias("rank"))
-        # Each round reads the previous ranks three times; checkpointing every
-        # round keeps the plan one round deep.
-        nxt = _checkpoint(nxt)
-        ranks = nxt.select("address", "has_out", "rank")
-        if i % check_every == 0:
-            delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
-            if delta <= tol:
+        flow = y.join(edges, y["address"] == edges["u"]).groupBy(F.col("v").alias("address")).agg(
+            F.sum(F.col("y") * F.col("p")).alias("inflow"))
+        y = nodes.join(flow, "address", "left").select(
+            "address", (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("y"))
+        if i % check_every == 0 or i == max_rounds:
+            y = _checkpoint(y)
+            change = y.alias("a").join(previous.alias("b"), "address").agg(
+                F.sum(F.abs(F.col("a.y") - F.col("b.y")))).first()[0] or 0.0
+            previous = y
+            if change <= tol:
                 break
-    return ranks.select("address", "rank")
+    # The total is one row; joining it on a constant key broadcasts that row.
+    total = y.agg(F.sum("y").alias("total")).withColumn("__k", F.lit(1))
+    return y.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k").select(
+        "address", (F.col("y") / F.col("total")).alias("rank"))

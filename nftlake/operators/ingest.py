@@ -122,6 +122,12 @@ def explode_trade_tokens(pages: DataFrame) -> DataFrame:
     ).select("nft_address", "transaction_hash", J.json_scalar_text(F.col("tid")).alias("token_id"), "json_data")
 
 
+def quarantine(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)``: rows whose ``reason`` is NULL, and the others with their payload and reason."""
+    tagged = df.withColumn("reason", reason)
+    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the least in ``order`` (ties resolved by the remaining columns)."""
     rest = [c for c in df.columns if c not in keys and c not in order]

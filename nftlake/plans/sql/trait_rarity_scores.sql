@@ -25,4 +25,4 @@ tp AS (SELECT DISTINCT token_address, token_id, trait_type, value FROM pairs),
 g AS (SELECT tp.token_address, tp.token_id, count(*) AS traits, sum(CAST(pop.population AS DOUBLE) / freq.freq) AS score
       FROM tp JOIN freq USING (token_address, trait_type, value) JOIN pop USING (token_address) GROUP BY 1, 2)
 SELECT token_address, token_id, traits, score,
-  row_number() OVER (PARTITION BY token_address ORDER BY score DESC, token_id) AS rank FROM g
+  row_number() OVER (PARTITION BY token_address ORDER BY round(score, 9) DESC, token_id) AS rank FROM g

@@ -19,6 +19,17 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
 
 
+def read_seed_list(spark: SparkSession, path: str, as_of=None):
+    """Collection-list text files (``count;address`` lines) to ``(progress, quarantined)`` rows."""
+    from pyspark.sql import functions as F
+
+    from nftlake.operators.ingest import collection_list_progress
+
+    lines = spark.read.schema("line string").text(path)
+    stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    return collection_list_progress(lines, stamp)
+
+
 def archive_pages(pages: DataFrame, path: str) -> None:
     """Appends raw pages as JSON lines in one folder per feed."""
     pages.select("feed", "nft_address", "fetched_at", "body").write.mode("append").partitionBy("feed").json(path)

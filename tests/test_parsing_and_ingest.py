@@ -161,3 +161,27 @@ def test_collection_list_lines(spark):
     rows = prog.collect()
     assert [(r["nft_address"], r["total_token_ids"]) for r in rows] == [("0x" + "a" * 40, 30)]
     assert bad.count() == 4
+
+
+def test_seed_list_files_and_completion_flags(spark):
+    import tempfile
+
+    from nftlake.sources.files import read_seed_list
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(folder + "/list.txt", "w") as f:
+        f.write("5;0x" + "d" * 40 + "\r\n\n" + "x;0x12\n")
+    prog, bad = read_seed_list(spark, folder)
+    assert [r["nft_address"] for r in prog.collect()] == ["0x" + "d" * 40] and bad.count() == 2
+    p = progress(spark, [
+        {"feed": "tokens", "nft_address": "a", "api_total": 250, "api_page": 2, "api_page_size": 100,
+         "fully_processed": False, "in_progress": True},
+        {"feed": "tokens", "nft_address": "b", "api_total": 250, "api_page": 1, "api_page_size": 100,
+         "fully_processed": False, "in_progress": True},
+        {"feed": "tokens", "nft_address": "c", "api_total": 0, "api_page": 5, "api_page_size": 100,
+         "fully_processed": False, "in_progress": True},
+    ])
+    done = {r["nft_address"]: (r["fully_processed"], r["in_progress"]) for r in ingest.completion_status(p).collect()}
+    assert done == {"a": (True, False), "b": (False, False), "c": (False, False)}
+    marked = ingest.mark_in_progress(p, p.where("nft_address = 'b'"), False).collect()
+    assert {r["nft_address"]: r["in_progress"] for r in marked} == {"a": True, "b": False, "c": True}

@@ -272,14 +272,17 @@ def pending_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_contract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw token row per item of each landed token page."""
     return ingest.flatten_contract_pages(read_api_pages(spark, tables_dir))
 
 
 def flatten_transfer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed transfer rows, block time parsed, from landed transfer pages."""
     return ingest.flatten_transfer_pages(read_api_pages(spark, tables_dir))
 
 
 def explode_trade_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token of each sale on landed trade pages."""
     return ingest.explode_trade_tokens(read_api_pages(spark, tables_dir))
 
 

@@ -152,9 +152,18 @@ def collection_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
-def load_tokens_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strictly parsed tokens written to the token table in batches of partitions; rejects skipped."""
+def load_tokens_strict(spark: SparkSession, tables_dir: str, batch_size: int = 5000) -> DataFrame:
+    """Strictly parsed tokens written to the token table; rejected documents are skipped.
+
+    When the session names a database (``spark.nftlake.jdbc.url``), the
+    rows are inserted through JDBC in batches of ``batch_size``, one
+    connection per partition; otherwise they replace a Parquet table.
+    """
     parsed = tok.parse_tokens_strict(read_token_raw(spark, tables_dir))
+    url = spark.conf.get("spark.nftlake.jdbc.url", None)
+    if url:
+        sinks.write_jdbc(parsed, url, "nft_contract_entity", mode="overwrite", batch_size=batch_size)
+        return sinks.read_jdbc(spark, url, "nft_contract_entity")
     return _store(spark, parsed, "nft_contract_entity")
 
 

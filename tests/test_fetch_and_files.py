@@ -70,3 +70,11 @@ def test_month_partitions_hold_exactly_their_rows(spark, data_root):
     one = out.where(F.col("month") == month)
     assert one.count() == one.where(F.date_format("block_timestamp", "yyyy-MM") == month).count()
     assert out.where("month = '__none__'").count() == t.where("block_timestamp is null").count()
+
+
+def test_sql_over_views(spark):
+    from nftlake.plans.views import sql_over_views
+
+    a = spark.createDataFrame([("0xa", 2), ("0xb", 1)], "buyer string, n int")
+    out = sql_over_views(spark, {"buyers": a}, "SELECT buyer FROM buyers WHERE n > 1").collect()
+    assert [r[0] for r in out] == ["0xa"]

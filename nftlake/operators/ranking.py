@@ -31,10 +31,6 @@ _PART = "__part"
 _POS = "__pos"
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _by_range(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
     """Range partitioning on ``keys``; without a count, adaptive execution may merge
     neighbouring ranges, which keeps each partition one contiguous key range."""
@@ -137,9 +133,15 @@ def sort_by(df: DataFrame, order: list[Column]) -> DataFrame:
 
 def cluster_sorted(df: DataFrame, keys: list[str], order: list[Column], by_range: bool = True,
                    partitions: int | None = None) -> DataFrame:
-    """Partitions on ``keys`` (by range or hash) and sorts each partition, ready for a write."""
-    n = partitions or _shuffle_partitions(df)
-    parted = df.repartitionByRange(n, *keys) if by_range else df.repartition(n, *keys)
+    """Partitions on ``keys`` (by range or hash) and sorts each partition, ready for a write.
+
+    Without an explicit count, adaptive execution sizes the partitions, so
+    the written files follow the data volume rather than a fixed count.
+    """
+    if by_range:
+        parted = _by_range(df, [F.col(k) for k in keys], partitions)
+    else:
+        parted = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     return parted.sortWithinPartitions(*order)
 
 

@@ -1,15 +1,19 @@
 """Streaming market aggregates that keep late rows.
 
 Block times of backfilled rows can be months old, so these queries use no
-watermark: state holds one row per key (collection and day, token, or
-buyer session) and late rows update it. Keys are bounded by collections x
-days and by tokens, not by rows.
+watermark: state holds one row per key (collection and day, token) or the
+sessions of each buyer, and late rows update it. State grows with
+collections x days, tokens and sessions, not with rows.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -23,7 +27,7 @@ from pyspark.sql.types import (
 from nftlake.functions.time import utc_day
 from nftlake.functions.wei import to_wei, wei_difference
 from nftlake.sources.schemas import TRANSFERS
-from nftlake.streaming.common import latest_per_key, latest_snapshot, read_stream, run_locations, write_batch
+from nftlake.streaming.common import latest_per_key, read_stream, run_locations, write_batch
 
 DAILY_COLUMNS = ["nft_address", "day", "transfers", "paid_transfers", "volume"]
 DAILY_SCHEMA = StructType([
@@ -44,10 +48,6 @@ SESSION_SCHEMA = StructType([
     StructField("total_value", DecimalType(38, 0)),
 ])
 
-# Purchases at most this far apart belong to one session (30 minutes, inclusive).
-SESSION_GAP = "1800000001 microseconds"
-
-
 def daily_volume_updates(stream: DataFrame) -> DataFrame:
     """Running count, paid count and exact wei per (collection, UTC day)."""
     t = stream.where(F.col("block_timestamp").isNotNull()).select(
@@ -72,17 +72,6 @@ def token_value_updates(stream: DataFrame) -> DataFrame:
                     wei_difference(F.col("l.wei"), F.col("f.wei")).alias("difference"))
 
 
-def buyer_sessions(stream: DataFrame) -> DataFrame:
-    """Purchase sessions per buyer: runs of purchases at most 30 minutes apart."""
-    t = stream.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull()).select(
-        "to_address", "block_timestamp", to_wei("value").alias("wei"))
-    g = t.groupBy("to_address", F.session_window("block_timestamp", SESSION_GAP).alias("s")).agg(
-        F.min("block_timestamp").alias("session_start"), F.max("block_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("transfers"), F.try_sum("wei").cast("decimal(38,0)").alias("total_value"))
-    return g.select(F.col("to_address").alias("buyer_address"), "session_start", "session_end", "transfers",
-                    "total_value")
-
-
 def _run_update_log(query: DataFrame, ckpt: str, out: str, trigger_once: bool = True) -> None:
     w = query.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(
         lambda df, batch_id: write_batch(df, out, batch_id))
@@ -110,18 +99,80 @@ def token_value_change_stream(spark: SparkSession, tables_dir: str, ckpt: str |
     return latest_per_key(spark, out, ["nft_address", "token_id"], VALUE_COLUMNS, VALUE_SCHEMA)
 
 
+_GAP = pd.Timedelta(minutes=30)
+SESSION_STATE = "starts array<timestamp>, ends array<timestamp>, counts array<bigint>, totals array<string>"
+SESSION_OUT = ("buyer_address string, session_start timestamp, session_end timestamp, transfers bigint, "
+               "total_value decimal(38,0)")
+
+
+def _merge_sessions(key, batches, state: GroupState):
+    """Merges a buyer's new purchases into its stored sessions and emits all of its sessions.
+
+    Stored sessions are intervals with a count and an exact total; new
+    purchases are points. Sorting both by start and joining neighbours at
+    most 30 minutes apart gives the same sessions as recomputing from every
+    purchase, including a late purchase that bridges two old sessions.
+    """
+    items = []
+    if state.exists:
+        starts, ends, counts, totals = state.get
+        for s, e, c, t in zip(starts, ends, counts, totals):
+            items.append([pd.Timestamp(s), pd.Timestamp(e), int(c), None if t is None else Decimal(t)])
+    for pdf in batches:
+        for ts, wei in zip(pdf["block_timestamp"], pdf["wei"]):
+            t = pd.Timestamp(ts)
+            items.append([t, t, 1, None if wei is None or pd.isna(wei) else Decimal(wei)])
+    items.sort(key=lambda x: (x[0], x[1]))
+    merged = []
+    for it in items:
+        if merged and it[0] - merged[-1][1] <= _GAP:
+            cur = merged[-1]
+            cur[1] = max(cur[1], it[1])
+            cur[2] += it[2]
+            cur[3] = it[3] if cur[3] is None else (cur[3] if it[3] is None else cur[3] + it[3])
+        else:
+            merged.append(list(it))
+    state.update((
+        [m[0].to_pydatetime() for m in merged], [m[1].to_pydatetime() for m in merged],
+        [m[2] for m in merged], [None if m[3] is None else str(m[3]) for m in merged],
+    ))
+    yield pd.DataFrame({
+        "buyer_address": [key[0]] * len(merged),
+        "session_start": [m[0] for m in merged],
+        "session_end": [m[1] for m in merged],
+        "transfers": [m[2] for m in merged],
+        "total_value": [m[3] for m in merged],
+    })
+
+
 def buyer_activity_sessions(spark: SparkSession, tables_dir: str, ckpt: str | None = None,
                             out: str | None = None) -> DataFrame:
-    """Streams purchases into buyer sessions; each batch writes the full session table as a snapshot.
+    """Streams purchases into buyer sessions; each batch rewrites only the buyers it touched.
 
-    Session merging needs every open session, and a late purchase may join
-    two old sessions, so this query runs in complete mode without a
-    watermark.
+    Per-buyer state holds the buyer's sessions (not its purchases), so a
+    late purchase can still join or bridge old sessions without a
+    watermark. Each batch writes the full session list of every buyer it
+    touched; the table is each buyer's newest list.
     """
     if ckpt is None or out is None:
         ckpt, out = run_locations(spark, "buyer_activity_sessions")
     stream = read_stream(spark, tables_dir, "nft_transfers", TRANSFERS)
-    w = buyer_sessions(stream).writeStream.outputMode("complete").option("checkpointLocation", ckpt).foreachBatch(
+    purchases = stream.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull()).select(
+        "to_address", "block_timestamp", to_wei("value").alias("wei"))
+    sessions = purchases.groupBy("to_address").applyInPandasWithState(
+        _merge_sessions, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+    w = sessions.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(
         lambda df, batch_id: write_batch(df, out, batch_id)).trigger(availableNow=True)
     w.start().awaitTermination()
-    return latest_snapshot(spark, out, SESSION_COLUMNS, SESSION_SCHEMA)
+    return latest_per_buyer(spark, out)
+
+
+def latest_per_buyer(spark: SparkSession, root: str) -> DataFrame:
+    """Each buyer's sessions from the newest batch that touched the buyer."""
+    from nftlake.streaming.common import exists
+
+    if not exists(spark, root):
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    log = spark.read.parquet(root)
+    newest = log.groupBy("buyer_address").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["buyer_address", "batch_id"], "left_semi").select(*SESSION_COLUMNS)

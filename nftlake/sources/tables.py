@@ -28,16 +28,32 @@ def read_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "nft_transfers")
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partitions a scan on ``keys`` when it yields fewer partitions than the cluster has cores.
+
+    JSON documents are parsed in the tasks that read them, so a table
+    stored as a few large row groups would be parsed by a few cores. Large
+    tables arrive in many splits and are left alone. The keys are the
+    table's row key, so later aggregations on that key reuse the
+    partitioning instead of shuffling again.
+    """
+    parts = df.rdd.getNumPartitions()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if parts >= cores:
+        return df
+    return df.repartition(min(cores, 8 * parts), *keys)
+
+
 def read_token_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "nft_token_raw")
+    return spread(read_table(spark, tables_dir, "nft_token_raw"), ["nft_address", "token_address", "token_id"])
 
 
 def read_trade_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "nft_trade_raw")
+    return spread(read_table(spark, tables_dir, "nft_trade_raw"), ["nft_address", "transaction_hash", "token_id"])
 
 
 def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "api_pages")
+    return spread(read_table(spark, tables_dir, "api_pages"), ["feed", "nft_address", "fetched_at"])
 
 
 def read_crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,13 @@ def _store_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]])
         return {name: f.result() for name, f in futures.items()}
 
 
+def _delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a staging folder this run created (never a path from arguments or settings)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -181,6 +188,7 @@ def load_tokens_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
         staged = locations.fresh_folder(locations.result_path(spark, "parsed_tokens_staging"), tag)
         sinks.write_overwrite(fresh, staged)
         sinks.write_append(spark.read.parquet(staged), target)
+        _delete_own_folder(spark, staged)
     else:
         sinks.write_append(accepted, target)
     return spark.read.parquet(target)

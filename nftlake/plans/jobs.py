@@ -40,9 +40,12 @@ def _source_tag(tables_dir: str) -> str:
 
 
 def _store(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replaces the result table and returns it read back with the schema just written."""
     path = locations.result_path(spark, table)
     sinks.write_overwrite(df, path, partition_by)
-    return spark.read.parquet(path)
+    if partition_by:
+        return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _store_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:

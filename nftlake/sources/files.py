@@ -8,6 +8,44 @@ from pyspark.sql.types import StructType
 from nftlake.sources.schemas import API_PAGES
 
 
+# Headers and types of the report CSV exports the dashboards read, in file column order.
+# Token ids and amounts stay text (a uint256 has up to 78 digits); totals are exact wei.
+REPORT_CSV_SCHEMAS = {
+    "buyers_trades_count": "`Buyer Address` string, `Count` bigint",
+    "token_trades_by_collection": "`Nft Address` string, `Token Id` string, `Count` bigint",
+    "trades_by_collection": "`Nft Address` string, `Count` bigint",
+    "collection_token_count": "`Name` string, `Nft Address` string, `Symbol` string, `Count` bigint",
+    "contract_entity": (
+        "`Amount` string, `Block Number Minted` string, `Contract Type` string, `Last Metadata Sync` string, "
+        "`Last Token Uri Sync` string, `Minter Address` string, `Name` string, `Nft Address` string, "
+        "`Symbol` string, `Token Address` string, `Token Hash` string, `Token Id` string, `Token Uri` string, "
+        "`Updated At` string"
+    ),
+    "transfer_buyers_sum_value": "`Buyer Address` string, `Total Value` decimal(38,0)",
+    "transfer_sellers_sum_value": "`Seller Address` string, `Total Value` decimal(38,0)",
+}
+
+
+def _headers(report: str) -> list[str]:
+    return [part.split("`")[1] for part in REPORT_CSV_SCHEMAS[report].split(", ")]
+
+
+def _snake(header: str) -> str:
+    return header.lower().replace(" ", "_")
+
+
+def export_report(df: DataFrame, path: str, report: str) -> None:
+    """Writes one of the dashboard exports; ``df`` has the snake_case form of its headers."""
+    headers = _headers(report)
+    write_report_csv(df.select(*[_snake(h) for h in headers]), path, headers)
+
+
+def read_report(spark: SparkSession, path: str, report: str) -> DataFrame:
+    """Reads a dashboard export with its declared schema, renamed to snake_case."""
+    back = read_report_csv(spark, path, REPORT_CSV_SCHEMAS[report])
+    return back.toDF(*[_snake(h) for h in _headers(report)])
+
+
 def write_report_csv(df: DataFrame, path: str, header: list[str]) -> None:
     """Writes ``df`` as UTF-8, comma-separated files with a Title Case header row."""
     named = df.toDF(*header)

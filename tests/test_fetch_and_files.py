@@ -78,3 +78,23 @@ def test_sql_over_views(spark):
     a = spark.createDataFrame([("0xa", 2), ("0xb", 1)], "buyer string, n int")
     out = sql_over_views(spark, {"buyers": a}, "SELECT buyer FROM buyers WHERE n > 1").collect()
     assert [r[0] for r in out] == ["0xa"]
+
+
+def test_dashboard_exports_round_trip(spark, data_root):
+    from nftlake.operators import tokens as tok
+    from nftlake.operators import traders
+
+    folder = os.path.join(data_root, "odd")
+    t = read_transfers(spark, folder)
+    tables = {
+        "transfer_buyers_sum_value": traders.wallet_volume(t, "buyer").drop("total_ether"),
+        "contract_entity": tok.parse_tokens_strict(read_token_raw(spark, folder)),
+        "buyers_trades_count": traders.wallet_trade_counts(t, "buyer").withColumnRenamed("address", "buyer_address"),
+    }
+    for report, df in tables.items():
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/" + report
+        files.export_report(df, path, report)
+        back = files.read_report(spark, path, report)
+        cols = back.columns
+        want = df.select(*cols)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, want.collect())), report

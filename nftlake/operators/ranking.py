@@ -97,7 +97,7 @@ def top_k_per_group(
     k: int,
     salt_of: Column,
     name: str = "rank",
-    salts: int = 32,
+    salts: int = 128,
 ) -> DataFrame:
     """Exact top ``k`` rows per group, ranked 1..k, safe for very large groups."""
     salted = df.withColumn("__salt", F.pmod(F.xxhash64(salt_of), F.lit(salts)))

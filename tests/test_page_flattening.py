@@ -36,13 +36,15 @@ TRANSFER = f"""
 SELECT nft_address, {whole('block_number')} AS block_number,
   CASE WHEN regexp_full_match(coalesce({s('block_timestamp')}, ''), '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}Z')
        THEN try_strptime({s('block_timestamp')}, '%Y-%m-%dT%H:%M:%S.%gZ')::TIMESTAMPTZ END AS block_timestamp,
-  {s('block_hash')}, {s('transaction_hash')}, {whole('transaction_index')} AS transaction_index, {whole('log_index')} AS log_index,
-  {s('value')}, {s('contract_type')}, {s('transaction_type')}, {s('token_address')}, {s('token_id')}, {s('from_address')},
-  {s('to_address')}, {s('amount')},
+  {s('block_hash')} AS block_hash, {s('transaction_hash')} AS transaction_hash,
+  {whole('transaction_index')} AS transaction_index, {whole('log_index')} AS log_index,
+  {s('value')} AS value, {s('contract_type')} AS contract_type, {s('transaction_type')} AS transaction_type,
+  {s('token_address')} AS token_address, {s('token_id')} AS token_id, {s('from_address')} AS from_address,
+  {s('to_address')} AS to_address, {s('amount')} AS amount,
   CASE WHEN json_type(item, '$.verified') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(item, '$.verified')::VARCHAR AS INTEGER)
        WHEN json_type(item, '$.verified') = 'BOOLEAN' THEN CAST(json_extract(item, '$.verified')::VARCHAR = 'true' AS INTEGER)
        WHEN json_type(item, '$.verified') = 'VARCHAR' THEN TRY_CAST(json_extract_string(item, '$.verified') AS INTEGER) END AS verified,
-  {s('operator')}, item::VARCHAR AS json_data
+  {s('operator')} AS operator, item::VARCHAR AS json_data
 FROM ({ITEMS.format(feed='transfers')})
 """
 

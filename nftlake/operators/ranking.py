@@ -12,6 +12,11 @@ rows must see the same boundaries, so the sorted, tagged rows are written
 once with a reliable ``checkpoint()`` and both steps read that copy. This
 also means a lost executor can never renumber rows.
 
+``following`` gives the values of the next rows within a group (what
+``lead`` over a per-group window gives) on the same range partitioning:
+leads are taken inside each (partition, group) block and a block's last rows
+take theirs from the first rows of the group's next blocks.
+
 Per-group top-k uses a salted two-step window: each group is first cut to
 its best k rows within salt buckets, then the at most ``salt * k``
 survivors are ranked. The result is exact because a group's top k rows are

@@ -37,8 +37,12 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     table's row key, so later aggregations on that key reuse the
     partitioning instead of shuffling again.
     """
-    parts = df.rdd.getNumPartitions()
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        parts = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        # Sessions without RDD access: read the table as it is split.
+        return df
     if parts >= cores:
         return df
     return df.repartition(min(cores, 8 * parts), *keys)

@@ -66,7 +66,10 @@ def wallet_communities(transfers: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = _checkpoint(_undirected_edges(transfers))
     for _ in range(max_rounds):
         after = _checkpoint(_small_star(_large_star(edges)))
-        changed = after.exceptAll(edges).limit(1).count() + edges.exceptAll(after).limit(1).count()
+        # Both edge sets are distinct pairs: they differ iff some pair is on one side only.
+        changed = after.withColumn("__new", F.lit(True)).join(
+            edges.withColumn("__old", F.lit(True)), ["a", "b"], "full").where(
+            F.col("__new").isNull() | F.col("__old").isNull()).limit(1).count()
         edges = after
         if changed == 0:
             break

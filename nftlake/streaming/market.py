@@ -105,44 +105,55 @@ SESSION_OUT = ("buyer_address string, session_start timestamp, session_end times
                "total_value decimal(38,0)")
 
 
-def _merge_sessions(key, batches, state: GroupState):
-    """Merges a buyer's new purchases into its stored sessions and emits all of its sessions.
+def _session_merger():
+    """Builds the per-buyer merge function.
 
-    Stored sessions are intervals with a count and an exact total; new
-    purchases are points. Sorting both by start and joining neighbours at
-    most 30 minutes apart gives the same sessions as recomputing from every
-    purchase, including a late purchase that bridges two old sessions.
+    It is created inside this factory so that Spark ships it to the Python
+    workers by value; the workers then need only pandas and pyspark, not
+    this package.
     """
-    items = []
-    if state.exists:
-        starts, ends, counts, totals = state.get
-        for s, e, c, t in zip(starts, ends, counts, totals):
-            items.append([pd.Timestamp(s), pd.Timestamp(e), int(c), None if t is None else Decimal(t)])
-    for pdf in batches:
-        for ts, wei in zip(pdf["block_timestamp"], pdf["wei"]):
-            t = pd.Timestamp(ts)
-            items.append([t, t, 1, None if wei is None or pd.isna(wei) else Decimal(wei)])
-    items.sort(key=lambda x: (x[0], x[1]))
-    merged = []
-    for it in items:
-        if merged and it[0] - merged[-1][1] <= _GAP:
-            cur = merged[-1]
-            cur[1] = max(cur[1], it[1])
-            cur[2] += it[2]
-            cur[3] = it[3] if cur[3] is None else (cur[3] if it[3] is None else cur[3] + it[3])
-        else:
-            merged.append(list(it))
-    state.update((
-        [m[0].to_pydatetime() for m in merged], [m[1].to_pydatetime() for m in merged],
-        [m[2] for m in merged], [None if m[3] is None else str(m[3]) for m in merged],
-    ))
-    yield pd.DataFrame({
-        "buyer_address": [key[0]] * len(merged),
-        "session_start": [m[0] for m in merged],
-        "session_end": [m[1] for m in merged],
-        "transfers": [m[2] for m in merged],
-        "total_value": [m[3] for m in merged],
-    })
+    gap = _GAP
+
+    def merge_sessions(key, batches, state: GroupState):
+        """Merges a buyer's new purchases into its stored sessions and emits all of its sessions.
+
+        Stored sessions are intervals with a count and an exact total; new
+        purchases are points. Sorting both by start and joining neighbours at
+        most 30 minutes apart gives the same sessions as recomputing from every
+        purchase, including a late purchase that bridges two old sessions.
+        """
+        items = []
+        if state.exists:
+            starts, ends, counts, totals = state.get
+            for s, e, c, t in zip(starts, ends, counts, totals):
+                items.append([pd.Timestamp(s), pd.Timestamp(e), int(c), None if t is None else Decimal(t)])
+        for pdf in batches:
+            for ts, wei in zip(pdf["block_timestamp"], pdf["wei"]):
+                t = pd.Timestamp(ts)
+                items.append([t, t, 1, None if wei is None or pd.isna(wei) else Decimal(wei)])
+        items.sort(key=lambda x: (x[0], x[1]))
+        merged = []
+        for it in items:
+            if merged and it[0] - merged[-1][1] <= gap:
+                cur = merged[-1]
+                cur[1] = max(cur[1], it[1])
+                cur[2] += it[2]
+                cur[3] = it[3] if cur[3] is None else (cur[3] if it[3] is None else cur[3] + it[3])
+            else:
+                merged.append(list(it))
+        state.update((
+            [m[0].to_pydatetime() for m in merged], [m[1].to_pydatetime() for m in merged],
+            [m[2] for m in merged], [None if m[3] is None else str(m[3]) for m in merged],
+        ))
+        yield pd.DataFrame({
+            "buyer_address": [key[0]] * len(merged),
+            "session_start": [m[0] for m in merged],
+            "session_end": [m[1] for m in merged],
+            "transfers": [m[2] for m in merged],
+            "total_value": [m[3] for m in merged],
+        })
+
+    return merge_sessions
 
 
 def buyer_activity_sessions(spark: SparkSession, tables_dir: str, ckpt: str | None = None,
@@ -160,7 +171,7 @@ def buyer_activity_sessions(spark: SparkSession, tables_dir: str, ckpt: str | No
     purchases = stream.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull()).select(
         "to_address", "block_timestamp", to_wei("value").alias("wei"))
     sessions = purchases.groupBy("to_address").applyInPandasWithState(
-        _merge_sessions, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+        _session_merger(), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
     w = sessions.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(
         lambda df, batch_id: write_batch(df, out, batch_id)).trigger(availableNow=True)
     w.start().awaitTermination()

@@ -74,3 +74,14 @@ def test_page_ingestion_resumes_without_duplicates(spark, data_root):
     assert resumed.count() == resumed.select(*keys).distinct().count() == again.count()
     one_shot, _ = ingest.new_token_rows(read_api_pages(spark, src), read_token_raw(spark, src))
     assert sorted(map(tuple, resumed.select(*keys).collect())) == sorted(map(tuple, one_shot.select(*keys).collect()))
+
+
+def test_ingestion_writes_a_progress_snapshot(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ingest_stream.ingest_pages(spark, src, "transfers", work + "/rows", work + "/ckpt", work + "/bad", work + "/progress")
+    snapshot = ingest_stream.progress_after(spark, work + "/progress")
+    pages = read_api_pages(spark, src).where("feed = 'transfers'").select("nft_address").distinct()
+    touched = snapshot.join(pages, "nft_address", "left_semi").where("feed = 'transfers'").collect()
+    assert touched and all(r["in_progress"] is False and r["api_page_size"] is not None for r in touched)
+    assert snapshot.count() >= read_crawl_progress(spark, src).count()

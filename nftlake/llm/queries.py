@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nftlake.llm import embeddings, jaccard, language, lines, packing, quality, token_files
+from nftlake.llm import decontamination, embeddings, jaccard, language, lines, packing, quality, token_files
 from nftlake.llm.encoding import default_tokenizer
 from nftlake.llm.storage import read_documents
 
@@ -47,3 +47,8 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     """Every document without the blocks of lines that an earlier one holds."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     return lines.remove_shared_lines(docs)
+
+
+def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, word for word or reworded."""
+    return decontamination.find_items(read_documents(spark, tables_dir), read_documents(spark, tables_dir, "benchmark"))

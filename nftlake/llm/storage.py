@@ -30,3 +30,11 @@ def open_storage(uri: str):
     if uri.startswith("file:/") and not uri.startswith("file:///"):
         uri = "file:///" + uri[len("file:/"):].lstrip("/")
     return fs.FileSystem.from_uri(uri)
+
+
+def joined(rows: DataFrame, small: DataFrame, on: str, how: str, most: int = 1_000_000) -> DataFrame:
+    """Joins ``rows`` with a narrow table, broadcast if it has at most ``most`` rows, else by shuffle."""
+    from pyspark.sql.functions import broadcast
+
+    small = written(small, "keys")
+    return rows.join(broadcast(small) if small.count() <= most else small, on, how)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nftlake.llm import decontamination, embeddings, jaccard, language, lines, packing, quality, token_files
+from nftlake.llm import decontamination, embeddings, jaccard, language, lines, packing, quality, substrings, token_files
 from nftlake.llm.encoding import default_tokenizer
 from nftlake.llm.storage import read_documents
 
@@ -52,3 +53,9 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, word for word or reworded."""
     return decontamination.find_items(read_documents(spark, tables_dir), read_documents(spark, tables_dir, "benchmark"))
+
+
+def repeated_string_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stand earlier in the corpus."""
+    left = substrings.remove_repeated_strings(read_documents(spark, tables_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

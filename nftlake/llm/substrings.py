@@ -33,7 +33,7 @@ _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 STRETCH = np.dtype([("anchor", "<u8"), ("mark", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "<u2")])
 # Bytes of text whose transforms are merged at once.
-MERGE_BYTES = 2_000_000
+MERGE_BYTES = 500_000
 
 
 def stretches(texts: list[bytes], docs: np.ndarray, length: int) -> np.ndarray:
@@ -85,35 +85,42 @@ def suffix_order(text: np.ndarray, string: np.ndarray) -> np.ndarray:
 def merged_blocks(shards: list[list[bytes]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Merges the transforms of shards of distinct sorted strings (without byte 0).
 
-    Returns, for every suffix in merged order: its shard, string and offset,
-    and the number of its block; suffixes in one block share ``length`` bytes.
+    Returns, for every suffix of at least ``length`` bytes in merged order: its
+    shard, string and offset, and the number of its block. Suffixes in one
+    block share their first ``length`` bytes.
     """
-    before, strings, offsets, shard = [], [], [], []
+    before, longer, strings, offsets, shard, size = [], [], [], [], [], 0
     for number, some in enumerate(shards):
         text = np.frombuffer(b"\0".join(some) + b"\0", "u1")
         sizes = np.array([len(s) + 1 for s in some])
         string = np.repeat(np.arange(len(some)), sizes)
         order = suffix_order(text, string)
         offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        before.append(np.where(offset == 0, 0, np.roll(text, 1))[order].astype("u1"))
+        symbols = np.where(offset == 0, 0, np.roll(text, 1))[order].astype("u1")
+        before.append(symbols)
+        # Where the suffix that is one byte longer stands in its shard.
+        place = np.empty(len(text), "i4")
+        place[np.argsort(symbols, kind="stable")] = np.arange(size, size + len(text))
+        longer.append(place)
         strings.append(string[order])
         offsets.append(offset[order])
         shard.append(np.full(len(text), number, "u1"))
-    source = np.concatenate(shard)
-    size = len(source)
-    block, last = np.zeros(size, "i4"), np.empty(size, "u1")
+        size += len(text)
+    before, longer = np.concatenate(before), np.concatenate(longer)
+    shard, strings, offsets = (np.concatenate(x) for x in (shard, strings, offsets))
+    # The interleave: which suffix of which shard comes next. Each round makes all of them a byte longer, so only
+    # those that stand ``length`` bytes or more into their string are followed.
+    merged = np.flatnonzero(offsets >= length).astype("i4")
+    block = np.zeros(len(merged), "i4")
     for _ in range(length):
-        for number, symbols in enumerate(before):
-            last[source == number] = symbols
+        last = before[merged]
         # A stable sort by the byte before each suffix orders the suffixes that are one byte longer.
         order = np.argsort(last, kind="stable")
-        source, symbol, block = source[order], last[order], block[order]
+        merged, symbol, block = longer[merged[order]], last[order], block[order]
         border = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
-        block = np.concatenate([np.zeros(1, "i4"), np.cumsum(border, dtype="i4")])
-    string, offset = np.empty(size, "i8"), np.empty(size, "i8")
-    for number in range(len(shards)):
-        string[source == number], offset[source == number] = strings[number], offsets[number]
-    return source, string, offset, block
+        block[0] = 0
+        np.cumsum(border, out=block[1:])
+    return shard[merged], strings[merged], offsets[merged], block
 
 
 def repeated_windows(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -133,8 +140,7 @@ def repeated_windows(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, l
     text = np.empty(len(source), "i8")
     for number, s in enumerate(shards):
         text[source == number] = np.array(s)[string[source == number]]
-    whole = offset + length <= np.array([len(t) for t in texts])[text]
-    doc, start, block = docs[text[whole]], starts[text[whole]] + offset[whole], block[whole]
+    doc, start = docs[text], starts[text] + offset
     order = np.lexsort((start, doc, block))
     doc, start, block = doc[order], start[order], block[order]
     head = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
@@ -226,10 +232,11 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     size = found.where("open").agg(F.sum("size")).first()[0] or 0
     merges = max(spark.sparkContext.defaultParallelism * 4, size // MERGE_BYTES)
     raw = F.col("text").cast("binary")
-    texts = docs.join(asked, "key").select(
-        "key", raw.alias("raw"), F.explode("asked").alias("x")).select(
-        F.pmod(F.xxhash64("x.anchor"), F.lit(merges)).alias("merge"), "key", F.col("x.start").alias("start"),
-        F.substring("raw", (F.col("x.start") + 1).cast("int"), F.col("x.size").cast("int")).alias("piece"))
+    # Cut inside the array: exploding first would copy the whole text for every piece.
+    pieces = F.transform("asked", lambda x: F.struct(
+        F.pmod(F.xxhash64(x["anchor"]), F.lit(merges)).alias("merge"), x["start"].alias("start"),
+        F.substring(raw, (x["start"] + 1).cast("int"), x["size"].cast("int")).alias("piece")))
+    texts = docs.join(asked, "key").select("key", F.explode(pieces).alias("x")).select("key", "x.*")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["key", "start"]).drop_duplicates("piece")
@@ -271,10 +278,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
+        for part in (p for batch in batches for p in in_slices(batch)):
             rows = []
-            for key, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()),
-                                        batch.column("spans").to_pylist(), strict=True):
+            for key, text, spans in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()),
+                                        part.column("spans").to_pylist(), strict=True):
                 text, at, kept = text.as_py(), 0, []
                 spans = np.frombuffer(spans or b"", "i8").reshape(-1, 2).tolist()
                 for start, end in spans:

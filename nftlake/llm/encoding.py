@@ -17,7 +17,7 @@ import numpy as np
 
 _RUN = re.compile(r"\s\s|\0").search
 # Words remembered per worker before the memory starts afresh.
-_MEMORY = 1_000_000
+_MEMORY = 1_500_000
 
 
 class TextEncoder:
@@ -33,13 +33,15 @@ class TextEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def ids(self, text: str) -> bytes:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Encodes new words in one call, as lines of one text, and cuts the ids at the line ends."""
-        plain = [w for w in words if w.strip() and w.lstrip(" ") == w.strip() and len(w.split()) == 1]
-        for w in set(words).difference(plain):
+        # A word with white space at its end, or other than one space before it, would join the line end.
+        alone = {w for w in words if w[-1].isspace() or w[0].isspace() and w[0] != " "}
+        for w in alone:
             self.known[w] = self.ids(w)
+        plain = [w for w in words if w not in alone] if alone else words
         if not plain:
             return
         joined = np.frombuffer(self.ids("\n".join(plain)), "<u4")

@@ -48,7 +48,7 @@ def _features(docs: DataFrame, size: int) -> DataFrame:
         tokens).drop("__tokens")
 
 
-def fit_classifiers(docs: DataFrame, labels: DataFrame, most: int = 12_000, size: int = 1 << 18,
+def fit_classifiers(docs: DataFrame, labels: DataFrame, most: int = 12_000, size: int = 1 << 16,
                     penalty: float = 0.002) -> dict[str, Model]:
     """A text classifier for each kind of unfit document.
 
@@ -60,7 +60,8 @@ def fit_classifiers(docs: DataFrame, labels: DataFrame, most: int = 12_000, size
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = _features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), size)
     rows = rows.select("__features", *[F.expr(f"cast({rule} as double)").alias(k) for k, rule in KINDS.items()])
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # A bounded sample: few partitions send few sums to the driver in each step of the fit.
+    rows = rows.coalesce(6).persist(StorageLevel.MEMORY_AND_DISK)
     models = {}
     for kind in KINDS:
         known = rows.where(F.col(kind).isNotNull())
@@ -100,7 +101,7 @@ def _strength(sites: DataFrame, parent_rate: Column, n: str, total: str) -> floa
     return min(max(r[2] / r[3] / spread - 1, 1.0), 1e6)
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, size: int = 1 << 18) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, size: int = 1 << 16) -> DataFrame:
     """Adds p_low_quality, p_toxic and rejected (either reaches ``threshold``) to ``docs``.
 
     ``docs`` needs doc_id, text and source, a URL or a host name. NULL text

@@ -44,3 +44,8 @@ def wei_to_ether(c: Column | str) -> Column:
 def wei_difference(later: Column | str, earlier: Column | str) -> Column:
     """Signed exact difference ``later - earlier``; NULL if either is NULL or on overflow."""
     return F.try_subtract(_col(later), _col(earlier)).cast("decimal(38,0)")
+
+
+def total_or_zero(wei: Column) -> Column:
+    """Aggregate: the exact sum, 0 if there are no values, NULL if it exceeds 38 digits."""
+    return F.when(F.count(wei) == 0, F.lit(0).cast("decimal(38,0)")).otherwise(F.try_sum(wei).try_cast("decimal(38,0)"))

@@ -73,6 +73,8 @@ def wallet_communities(transfers: DataFrame, max_rounds: int = 64) -> DataFrame:
         edges = after
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"communities are not settled after {max_rounds} rounds")
     # Converged: every edge links a node to its component's least address.
     labels = edges.select(F.col("b").alias("address"), F.col("a").alias("community"))
     j = nodes.join(labels, "address", "left").select(
@@ -123,6 +125,8 @@ def wallet_rank(transfers: DataFrame, damping: float = 0.85, rel_error: float =
             previous = y
             if change <= tol:
                 break
+    else:
+        raise RuntimeError(f"ranks are not settled after {max_rounds} rounds")
     # The total is one row; joining it on a constant key broadcasts that row.
     total = y.agg(F.sum("y").alias("total")).withColumn("__k", F.lit(1))
     return y.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k").select(

@@ -327,7 +327,7 @@ def collection_list_progress(lines: DataFrame, as_of: Column) -> tuple[DataFrame
     """
     t = lines.select("line", F.regexp_replace("line", r"^[\s]+|[\s]+$", "").alias("l"))
     pos = F.instr("l", ";")
-    count = F.trim(F.when(pos > 0, F.substring_index("l", ";", 1)))
+    count = F.regexp_replace(F.when(pos > 0, F.substring_index("l", ";", 1)), r"[\s]+$", "")
     address = F.regexp_replace(F.when(pos > 0, F.expr("substring(l, instr(l, ';') + 1)")), r"^[\s]+|[\s]+$", "")
     t = t.select("line", count.alias("c"), address.alias("a"))
     ok = F.coalesce(F.col("c").rlike("^[0-9]+$") & F.col("a").rlike("^0[xX][0-9a-fA-F]{40}$"), F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlake.functions.alias import trader_alias
-from nftlake.functions.wei import ZERO_ADDRESS, to_wei, wei_to_ether
+from nftlake.functions.wei import ZERO_ADDRESS, to_wei, total_or_zero, wei_to_ether
 from nftlake.operators.ranking import number_rows
 
 
@@ -55,17 +55,13 @@ def _sides(transfers: DataFrame) -> DataFrame:
     ).select("s.*").where(F.col("address").isNotNull())
 
 
-def _zero_sum(c) -> F.Column:
-    return F.coalesce(F.try_sum(c), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)")
-
-
 def wallet_overview(transfers: DataFrame) -> DataFrame:
     """Per wallet: purchases, wei bought and wei sold; absent sides are 0."""
     s = _sides(transfers)
     g = s.groupBy("address").agg(
         F.count(F.when(F.col("is_buy"), F.lit(1))).alias("buy_count"),
-        _zero_sum(F.when(F.col("is_buy"), F.col("wei"))).alias("bought_value"),
-        _zero_sum(F.when(~F.col("is_buy"), F.col("wei"))).alias("sold_value"),
+        total_or_zero(F.when(F.col("is_buy"), F.col("wei"))).alias("bought_value"),
+        total_or_zero(F.when(~F.col("is_buy"), F.col("wei"))).alias("sold_value"),
     )
     return g.select("address", "buy_count", "bought_value", "sold_value")
 
@@ -76,8 +72,8 @@ def wallet_net_flow(transfers: DataFrame) -> DataFrame:
     g = s.groupBy("address").agg(
         F.count(F.when(~F.col("is_buy"), F.lit(1))).alias("sales"),
         F.count(F.when(F.col("is_buy"), F.lit(1))).alias("purchases"),
-        _zero_sum(F.when(~F.col("is_buy"), F.col("wei"))).alias("sold"),
-        _zero_sum(F.when(F.col("is_buy"), F.col("wei"))).alias("bought"),
+        total_or_zero(F.when(~F.col("is_buy"), F.col("wei"))).alias("sold"),
+        total_or_zero(F.when(F.col("is_buy"), F.col("wei"))).alias("bought"),
     )
     return g.withColumn("net", F.try_subtract("sold", "bought").cast("decimal(38,0)"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nftlake.functions.time import utc_month_start
-from nftlake.functions.wei import ZERO_ADDRESS, to_wei
+from nftlake.functions.wei import ZERO_ADDRESS, to_wei, total_or_zero
 from nftlake.operators.ranking import extremes, top_k_per_group
 
 
@@ -40,7 +40,7 @@ def monthly_collection_stats(transfers: DataFrame) -> DataFrame:
     g = t.groupBy("nft_address", "month").agg(
         F.count(F.lit(1)).alias("transfers"),
         F.count(paid).alias("paid"),
-        F.coalesce(F.try_sum(paid), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("volume"),
+        total_or_zero(paid).alias("volume"),
         F.try_avg(paid).cast("decimal(38,4)").alias("avg_paid"),
         F.count_distinct("to_address").alias("buyers"),
     )

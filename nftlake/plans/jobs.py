@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -198,11 +199,11 @@ def load_tokens_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_token_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labels every raw token row; rejected rows are written with payload and reason."""
+    """Labels every raw token row; rejected rows are appended with payload, reason and the id of the run."""
     labelled = tok.quarantine_token_documents(read_token_raw(spark, tables_dir))
     stored = _store(spark, labelled, f"token_document_review/{_source_tag(tables_dir)}")
-    sinks.write_overwrite(stored.where(F.col("reason").isNotNull()),
-                          locations.result_path(spark, f"token_quarantine/{_source_tag(tables_dir)}"))
+    rejected = stored.where(F.col("reason").isNotNull()).withColumn("run_id", F.lit(uuid.uuid4().hex))
+    sinks.write_append(rejected, locations.result_path(spark, f"token_quarantine/{_source_tag(tables_dir)}"))
     return stored
 
 

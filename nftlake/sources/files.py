@@ -57,6 +57,10 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
 
 
+# Archived fetch times keep their microseconds.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_seed_list(spark: SparkSession, path: str, as_of=None):
     """Collection-list text files (``count;address`` lines) to ``(progress, quarantined)`` rows."""
     from pyspark.sql import functions as F
@@ -70,10 +74,11 @@ def read_seed_list(spark: SparkSession, path: str, as_of=None):
 
 def archive_pages(pages: DataFrame, path: str) -> None:
     """Appends raw pages as JSON lines in one folder per feed."""
-    pages.select("feed", "nft_address", "fetched_at", "body").write.mode("append").partitionBy("feed").json(path)
+    (pages.select("feed", "nft_address", "fetched_at", "body").write.mode("append").partitionBy("feed")
+     .option("timestampFormat", _MICROSECONDS).json(path))
 
 
 def read_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """Replays an archive with the page schema; the feed comes back from the folder names."""
-    return (spark.read.schema(API_PAGES).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return (spark.read.schema(API_PAGES).option("timestampFormat", _MICROSECONDS)
             .json(path).select("feed", "nft_address", "fetched_at", "body"))

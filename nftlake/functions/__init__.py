@@ -4,10 +4,9 @@ from nftlake.functions.alias import minter_alias, trader_alias
 from nftlake.functions.json import (
     json_is_valid,
     json_is_valid_object,
-    json_scalar_text,
     json_string,
     json_text_or_null,
-    parse_document,
+    with_document,
 )
 from nftlake.functions.text import ascii_only, number_or_zero
 from nftlake.functions.time import load_time, parse_block_time, utc_day, utc_month_start, utc_month_label
@@ -26,14 +25,12 @@ __all__ = [
     "ascii_only",
     "json_is_valid",
     "json_is_valid_object",
-    "json_scalar_text",
     "json_string",
     "json_text_or_null",
     "load_time",
     "minter_alias",
     "number_or_zero",
     "parse_block_time",
-    "parse_document",
     "to_wei",
     "trader_alias",
     "utc_day",
@@ -42,4 +39,5 @@ __all__ = [
     "wei_difference",
     "wei_to_ether",
     "whole_price",
+    "with_document",
 ]

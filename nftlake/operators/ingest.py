@@ -2,13 +2,14 @@
 
 A landed page is ``(feed, nft_address, fetched_at, body)`` where ``body``
 is the API envelope ``{"total", "page", "page_size", "cursor", "result"}``.
-Pages are parsed once into a VARIANT; each result element is exploded into
-its own row and keeps its own JSON text, so the stored ``json_data`` parses
-back to the item exactly.
+Each result element is exploded into its own row and keeps its own JSON
+text, so the stored ``json_data`` parses back to the item exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,102 +25,82 @@ TRADE_KEY = ["nft_address", "transaction_hash", "token_id"]
 TOKEN_KEY = ["nft_address", "token_address", "token_id"]
 
 
-def page_items(pages: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+def page_items(pages: DataFrame, feed: str, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """``(items, bad_pages)`` for one feed.
 
     A page is good when its body is a valid JSON object whose ``result`` is
     a list. ``items`` has one row per element, with the page columns, the
-    element's position and ``item`` (VARIANT) and ``item_json`` (its text).
+    element's position, ``item`` (its parsed ``fields``) and ``item_json``
+    (its text).
     """
-    p = J.with_document(pages.where(F.col("feed") == F.lit(feed)).select(*PAGE_COLUMNS), "body")
-    result = F.try_variant_get(F.col("doc"), "$.d.result", "array<variant>")
-    good = J.json_is_valid_object("body", F.col("doc")) & result.isNotNull()
-    tagged = p.withColumn("__good", F.coalesce(good, F.lit(False)))
-    bad = tagged.where(~F.col("__good")).select(*PAGE_COLUMNS, F.lit("bad_page").alias("reason"))
-    items = tagged.where(F.col("__good")).select(
-        *PAGE_COLUMNS, F.posexplode(F.try_variant_get(F.col("doc"), "$.d.result", "array<variant>")).alias("pos", "item")
-    ).withColumn("item_json", F.to_json("item"))
+    p = J.with_document(pages.where(F.col("feed") == F.lit(feed)).select(*PAGE_COLUMNS), ["result"], "body")
+    tagged = p.select(*PAGE_COLUMNS, F.explode(F.array(
+        F.when(J.is_object("doc"), J.elements(J.field("doc", "result"))))).alias("result"))
+    bad = tagged.where(F.col("result").isNull()).select(*PAGE_COLUMNS, F.lit("bad_page").alias("reason"))
+    values = tagged.select(*PAGE_COLUMNS, F.posexplode("result").alias("pos", "value"))
+    items = J.with_item(values, fields, "value").withColumn("item_json", J.json_of(F.col("value"))).drop("value")
     return items, bad
 
 
-def _item_string(key: str) -> Column:
-    v = F.try_variant_get(F.col("item"), "$." + key, "variant")
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
-
-
-def _item_whole(key: str) -> Column:
-    v = F.try_variant_get(F.col("item"), "$." + key, "variant")
-    kind = F.schema_of_variant(v)
-    s = F.try_variant_get(v, "$", "string")
-    return (F.when(kind == F.lit("STRING"), F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint")))
-            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint")))
-
-
-def _is_object(item: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(item).startswith("OBJECT"), F.lit(False))
-
-
 def flatten_contract_pages(pages: DataFrame) -> DataFrame:
     """One raw token row per item of each token page (repeated pages repeat rows)."""
-    items, _ = page_items(pages, "tokens")
+    items, _ = page_items(pages, "tokens", ["token_address", "token_id"])
     return items.select(
         "nft_address",
-        _item_string("token_address").alias("token_address"),
-        _item_string("token_id").alias("token_id"),
+        J.json_string("item", "token_address").alias("token_address"),
+        J.json_string("item", "token_id").alias("token_id"),
         load_time("fetched_at").alias("insert_date"),
         F.col("item_json").alias("json_data"),
     )
 
 
-TRANSFER_TEXT = ["block_hash", "transaction_hash", "value", "contract_type", "transaction_type", "token_address",
-                 "token_id", "from_address", "to_address", "amount", "operator"]
+TRANSFER_FIELDS = ["block_number", "block_timestamp", "block_hash", "transaction_hash", "transaction_index",
+                   "log_index", "value", "contract_type", "transaction_type", "token_address", "token_id",
+                   "from_address", "to_address", "amount", "verified", "operator"]
 
 
 def _transfer_row(nft_address: Column) -> list[Column]:
-    verified = F.try_variant_get(F.col("item"), "$.verified", "variant")
-    kind = F.schema_of_variant(verified)
-    vtext = F.try_variant_get(verified, "$", "string")
-    verified_int = (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "BOOLEAN"),
-                           F.try_variant_get(verified, "$", "int"))
-                    .when(kind == F.lit("STRING"), F.when(vtext.rlike("^-?[0-9]+$"), vtext.try_cast("int"))))
+    verified = J.json_text_or_null("item", "verified")
+    verified_int = (F.when(verified.isin("true", "false"), verified.try_cast("boolean").cast("int"))
+                    .when(verified.rlike("^-?[0-9]+$"), verified.try_cast("int")))
     return [
         nft_address.alias("nft_address"),
-        _item_whole("block_number").alias("block_number"),
-        parse_block_time(_item_string("block_timestamp")).alias("block_timestamp"),
-        _item_string("block_hash").alias("block_hash"),
-        _item_string("transaction_hash").alias("transaction_hash"),
-        _item_whole("transaction_index").alias("transaction_index"),
-        _item_whole("log_index").alias("log_index"),
-        _item_string("value").alias("value"),
-        _item_string("contract_type").alias("contract_type"),
-        _item_string("transaction_type").alias("transaction_type"),
-        _item_string("token_address").alias("token_address"),
-        _item_string("token_id").alias("token_id"),
-        _item_string("from_address").alias("from_address"),
-        _item_string("to_address").alias("to_address"),
-        _item_string("amount").alias("amount"),
+        J.json_whole_number("item", "block_number").alias("block_number"),
+        parse_block_time(J.json_string("item", "block_timestamp")).alias("block_timestamp"),
+        J.json_string("item", "block_hash").alias("block_hash"),
+        J.json_string("item", "transaction_hash").alias("transaction_hash"),
+        J.json_whole_number("item", "transaction_index").alias("transaction_index"),
+        J.json_whole_number("item", "log_index").alias("log_index"),
+        J.json_string("item", "value").alias("value"),
+        J.json_string("item", "contract_type").alias("contract_type"),
+        J.json_string("item", "transaction_type").alias("transaction_type"),
+        J.json_string("item", "token_address").alias("token_address"),
+        J.json_string("item", "token_id").alias("token_id"),
+        J.json_string("item", "from_address").alias("from_address"),
+        J.json_string("item", "to_address").alias("to_address"),
+        J.json_string("item", "amount").alias("amount"),
         verified_int.alias("verified"),
-        _item_string("operator").alias("operator"),
+        J.json_string("item", "operator").alias("operator"),
         F.col("item_json").alias("json_data"),
     ]
 
 
 def flatten_transfer_pages(pages: DataFrame) -> DataFrame:
     """Typed transfer rows from transfer pages, block time parsed (NULL on failure)."""
-    items, _ = page_items(pages, "transfers")
+    items, _ = page_items(pages, "transfers", TRANSFER_FIELDS)
     return items.select(*_transfer_row(F.col("nft_address")))
 
 
 def explode_trade_tokens(pages: DataFrame) -> DataFrame:
     """One row per token of each sale on trade pages; an empty or missing token list gives none."""
-    items, _ = page_items(pages, "trades")
-    ids = F.try_variant_get(F.col("item"), "$.token_ids", "array<variant>")
+    items, _ = page_items(pages, "trades", ["transaction_hash", "token_ids"])
+    ids = J.elements(J.field("item", "token_ids"))
     return items.select(
         "nft_address",
-        _item_string("transaction_hash").alias("transaction_hash"),
+        J.json_string("item", "transaction_hash").alias("transaction_hash"),
         F.explode(ids).alias("tid"),
         F.col("item_json").alias("json_data"),
-    ).select("nft_address", "transaction_hash", J.json_scalar_text(F.col("tid")).alias("token_id"), "json_data")
+    ).select("nft_address", "transaction_hash", J.text_of(F.col("tid")).alias("token_id"), "json_data")
 
 
 def quarantine(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
@@ -159,12 +140,12 @@ def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str]) ->
 
 def new_token_rows(pages: DataFrame, stored_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(new_rows, quarantined)`` of token pages against the stored raw token keys."""
-    items, bad_pages = page_items(pages, "tokens")
+    items, bad_pages = page_items(pages, "tokens", ["token_address", "token_id"])
     rows = items.select(
         F.lower("nft_address").alias("nft_address"),
-        _item_string("token_address").alias("token_address"),
-        _item_string("token_id").alias("token_id"),
-        "fetched_at", "item_json", _is_object(F.col("item")).alias("is_obj"),
+        J.json_string("item", "token_address").alias("token_address"),
+        J.json_string("item", "token_id").alias("token_id"),
+        "fetched_at", "item_json", J.is_object("item").alias("is_obj"),
     )
     ok = F.col("is_obj") & F.col("token_address").isNotNull() & F.col("token_id").isNotNull()
     bad_items = rows.where(~ok).select(F.lit("tokens").alias("feed"), "nft_address", "fetched_at",
@@ -179,9 +160,9 @@ def new_token_rows(pages: DataFrame, stored_raw: DataFrame) -> tuple[DataFrame,
 
 def new_transfer_rows(pages: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(new_rows, quarantined)`` of transfer pages against the stored transfer events."""
-    items, bad_pages = page_items(pages, "transfers")
+    items, bad_pages = page_items(pages, "transfers", TRANSFER_FIELDS)
     rows = items.select(*_transfer_row(F.lower("nft_address")), "fetched_at",
-                        _is_object(F.col("item")).alias("is_obj"))
+                        J.is_object("item").alias("is_obj"))
     ok = (F.col("is_obj") & F.col("block_timestamp").isNotNull() & F.col("transaction_hash").isNotNull()
           & F.col("log_index").isNotNull() & F.col("token_id").isNotNull())
     bad_items = rows.where(~ok).select(F.lit("transfers").alias("feed"), "nft_address", "fetched_at",
@@ -195,19 +176,19 @@ def new_transfer_rows(pages: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
 
 def new_trade_rows(pages: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(new_rows, quarantined)`` of trade pages: one row per sale token not yet stored."""
-    items, bad_pages = page_items(pages, "trades")
+    items, bad_pages = page_items(pages, "trades", ["transaction_hash", "token_ids"])
     rows = items.select(
         F.lower("nft_address").alias("nft_address"),
-        _item_string("transaction_hash").alias("transaction_hash"),
-        F.try_variant_get(F.col("item"), "$.token_ids", "array<variant>").alias("ids"),
-        "fetched_at", "item_json", _is_object(F.col("item")).alias("is_obj"),
+        J.json_string("item", "transaction_hash").alias("transaction_hash"),
+        J.elements(J.field("item", "token_ids")).alias("ids"),
+        "fetched_at", "item_json", J.is_object("item").alias("is_obj"),
     )
     ok = F.col("is_obj") & F.col("transaction_hash").isNotNull()
     bad_items = rows.where(~ok).select(F.lit("trades").alias("feed"), "nft_address", "fetched_at",
                                        F.col("item_json").alias("body"), F.lit("bad_item").alias("reason"))
     exploded = rows.where(ok).select("nft_address", "transaction_hash", F.explode("ids").alias("tid"),
                                      "fetched_at", "item_json")
-    exploded = exploded.select("nft_address", "transaction_hash", J.json_scalar_text(F.col("tid")).alias("token_id"),
+    exploded = exploded.select("nft_address", "transaction_hash", J.text_of(F.col("tid")).alias("token_id"),
                                "fetched_at", "item_json")
     best = first_per_key(exploded, TRADE_KEY, ["fetched_at", "item_json"])
     existing = stored.select(F.lower("nft_address").alias("nft_address"), "transaction_hash", "token_id")
@@ -277,13 +258,13 @@ def update_progress(progress: DataFrame, pages: DataFrame) -> DataFrame:
     per distinct page number, added to the stored count; a NULL latest
     cursor, or pages covering a non-zero total, finishes the crawl.
     """
-    p = J.with_document(pages.select(*PAGE_COLUMNS), "body")
+    p = J.with_document(pages.select(*PAGE_COLUMNS), ["total", "page", "page_size", "cursor", "result"], "body")
     total = J.json_integer(F.col("doc"), "total")
     page = J.json_integer(F.col("doc"), "page")
     size = J.json_integer(F.col("doc"), "page_size")
     cursor = J.json_string(F.col("doc"), "cursor")
-    n_items = F.coalesce(F.size(F.try_variant_get(F.col("doc"), "$.d.result", "array<variant>")), F.lit(0))
-    ok = J.json_is_valid_object("body", F.col("doc")) & total.isNotNull() & page.isNotNull() & size.isNotNull()
+    n_items = F.coalesce(F.size(J.elements(J.field("doc", "result"))), F.lit(0))
+    ok = J.is_object("doc") & total.isNotNull() & page.isNotNull() & size.isNotNull()
     parsed = p.where(F.coalesce(ok, F.lit(False))).select(
         "feed", "nft_address", "fetched_at", total.alias("total"), page.alias("page"), size.alias("page_size"),
         cursor.alias("cursor"), F.greatest(n_items, F.lit(0)).alias("items"))

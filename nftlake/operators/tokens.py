@@ -9,6 +9,8 @@ map-side partial step, so re-fetched tokens never meet in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +27,9 @@ def valid_token_json(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).where(J.json_is_valid("json_data"))
 
 
-def with_document(df: DataFrame, text: str = "json_data", name: str = "doc") -> DataFrame:
-    """Adds the parsed VARIANT of ``text`` (parsed once per row)."""
-    return J.with_document(df, text, name)
-
-
-def valid_token_objects(raw: DataFrame) -> DataFrame:
-    """Raw token rows whose document is a valid JSON object, with the parsed ``doc``."""
-    d = with_document(raw.select(*RAW_COLUMNS))
-    return d.where(J.json_is_valid_object("json_data", F.col("doc")))
+def valid_token_objects(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Raw token rows whose document is a valid JSON object, with ``fields`` parsed in ``doc``."""
+    return J.with_document(raw.select(*RAW_COLUMNS), fields).where(J.is_object("doc"))
 
 
 COMMON_FIELDS = ("name", "symbol", "contract_type", "minter_address")
@@ -44,17 +40,14 @@ def canonical_tokens(raw: DataFrame) -> DataFrame:
 
     Fields are JSON strings; a missing key, a JSON null or a non-string value
     gives NULL. Each document is parsed once, before the shuffle; the
-    fields travel with the winning fetch. ``doc`` re-parses only the winning
-    documents, and only for callers that read it (attributes, metadata).
+    fields travel with the winning fetch.
     """
-    d = with_document(raw.select(*RAW_COLUMNS)).where(J.json_is_valid_object("json_data", F.col("doc")))
+    d = valid_token_objects(raw, COMMON_FIELDS)
     fields = [J.json_string(F.col("doc"), f).alias(f) for f in COMMON_FIELDS]
     d = d.select(*TOKEN_KEY, "insert_date", "json_data", *fields)
     winners = d.groupBy(*TOKEN_KEY).agg(F.min(F.struct("insert_date", "json_data", *COMMON_FIELDS)).alias("w"))
     return winners.select(
-        *TOKEN_KEY, *[F.col("w." + c).alias(c) for c in ("insert_date", "json_data", *COMMON_FIELDS)],
-    ).withColumn("doc", J.parse_document("json_data")).select(
-        *TOKEN_KEY, "insert_date", "json_data", "doc", *COMMON_FIELDS)
+        *TOKEN_KEY, *[F.col("w." + c).alias(c) for c in ("insert_date", "json_data", *COMMON_FIELDS)])
 
 
 def parse_tokens_strict(raw: DataFrame) -> DataFrame:
@@ -64,7 +57,7 @@ def parse_tokens_strict(raw: DataFrame) -> DataFrame:
     its JSON text. Repeated input rows stay repeated. ``updated_at`` is
     always NULL under this rule.
     """
-    d = valid_token_objects(raw)
+    d = valid_token_objects(raw, TOKEN_FIELDS)
     doc = F.col("doc")
     has_all = F.lit(True)
     for f in TOKEN_FIELDS:
@@ -78,11 +71,10 @@ def parse_tokens_strict(raw: DataFrame) -> DataFrame:
 
 def parse_tokens_nullable(raw: DataFrame) -> DataFrame:
     """Nullable rule: thirteen keys bound by name, missing or null as NULL, unknown keys ignored."""
-    d = valid_token_objects(raw)
-    doc = F.col("doc")
-    return d.select(
+    fields = TOKEN_FIELDS + ["updated_at"]
+    return valid_token_objects(raw, fields).select(
         "nft_address",
-        *[J.json_text_or_null(doc, f).alias(f) for f in TOKEN_FIELDS + ["updated_at"]],
+        *[J.json_text_or_null("doc", f).alias(f) for f in fields],
     )
 
 
@@ -112,8 +104,8 @@ def parse_tokens_lenient(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``''`` when missing and NULL when null, a number or a container; hash,
     address and id keep their JSON text.
     """
-    d = with_document(raw.select(*RAW_COLUMNS))
-    valid = J.json_is_valid_object("json_data", F.col("doc"))
+    d = J.with_document(raw.select(*RAW_COLUMNS), ["symbol"])
+    valid = J.is_object("doc")
     has_symbol = J.json_has_key(F.col("doc"), "symbol")
     tagged = d.withColumn(
         "reason",
@@ -122,7 +114,8 @@ def parse_tokens_lenient(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined = tagged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
     ok = tagged.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
     winners = ok.groupBy(*TOKEN_KEY).agg(F.min(F.struct("insert_date", "json_data")).alias("w"))
-    t = with_document(winners.select(*TOKEN_KEY, F.col("w.json_data").alias("json_data")))
+    t = J.with_document(winners.select(*TOKEN_KEY, F.col("w.json_data").alias("json_data")),
+                        ["token_hash", "token_address", "token_id", *_LENIENT_TEXT])
     doc = F.col("doc")
     accepted = t.select(
         "nft_address",
@@ -150,14 +143,16 @@ def quarantine_token_documents(raw: DataFrame) -> DataFrame:
     )
 
 
-def _attribute_maps(doc: Column) -> Column:
-    arr = F.try_variant_get(doc, "$.d.normalized_metadata.attributes", "array<variant>")
-    as_map = F.transform(arr, lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
-    return F.transform(
-        as_map,
-        lambda m: F.map_filter(F.transform_values(m, lambda k, v: J.json_scalar_text(v)),
-                               lambda k, v: v.isNotNull()),
-    )
+_METADATA_TEXT = ("name", "description", "animation_url", "external_link", "image")
+
+
+def _with_metadata(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Adds ``meta``, the named fields of each document's normalised metadata, to rows with a parsed ``doc``."""
+    return J.with_item(df.withColumn("metadata", J.field("doc", "normalized_metadata")), fields, "metadata", "meta")
+
+
+def _attribute_maps() -> Column:
+    return F.transform(J.elements(J.field("meta", "attributes")), J.members)
 
 
 def token_metadata(raw: DataFrame) -> DataFrame:
@@ -166,32 +161,27 @@ def token_metadata(raw: DataFrame) -> DataFrame:
     Attributes are a list of maps, one per element in order, holding the
     element's non-null values as text; a trait type may repeat.
     """
-    d = valid_token_objects(raw)
-    doc = F.col("doc")
+    d = _with_metadata(valid_token_objects(raw, ["normalized_metadata"]), [*_METADATA_TEXT, "attributes"])
     return d.select(
         *TOKEN_KEY,
-        *[J.json_text_or_null(doc, "normalized_metadata." + f).alias(f)
-          for f in ("name", "description", "animation_url", "external_link", "image")],
-        _attribute_maps(doc).alias("attributes"),
+        *[J.json_text_or_null("meta", f).alias(f) for f in _METADATA_TEXT],
+        _attribute_maps().alias("attributes"),
     )
 
 
 def token_trait_pairs(tokens: DataFrame) -> DataFrame:
     """Distinct (trait_type, value) pairs of each canonical token, values as text."""
-    attrs = tokens.select(*TOKEN_KEY, F.explode(_attribute_maps(F.col("doc"))).alias("a"))
+    d = J.with_document(tokens.select(*TOKEN_KEY, "json_data"), ["normalized_metadata"])
+    attrs = _with_metadata(d, ["attributes"]).select(*TOKEN_KEY, F.explode(_attribute_maps()).alias("a"))
     pairs = attrs.select(*TOKEN_KEY, F.col("a")["trait_type"].alias("trait_type"), F.col("a")["value"].alias("value"))
     return pairs.where(F.col("trait_type").isNotNull() & F.col("value").isNotNull()).distinct()
 
 
 def tokens_with_trait(raw: DataFrame, trait_type: str, value: str | None = None) -> DataFrame:
     """Distinct tokens with an attribute of ``trait_type`` (and ``value`` as text, if given)."""
-    valid = with_document(raw.select(*RAW_COLUMNS)).where(J.json_is_valid("json_data", F.col("doc")))
-    attrs = _attribute_maps(F.col("doc"))
-
-    def matches(a: Column) -> Column:
-        hit = F.coalesce(a["trait_type"] == F.lit(trait_type), F.lit(False))
-        if value is not None:
-            hit = hit & F.coalesce(a["value"] == F.lit(value), F.lit(False))
-        return hit
-
-    return valid.where(F.coalesce(F.exists(attrs, matches), F.lit(False))).select(*TOKEN_KEY).distinct()
+    d = _with_metadata(valid_token_objects(raw, ["normalized_metadata"]), ["attributes"])
+    attrs = d.select(*TOKEN_KEY, F.explode(_attribute_maps()).alias("a"))
+    hit = F.col("a")["trait_type"] == F.lit(trait_type)
+    if value is not None:
+        hit = hit & (F.col("a")["value"] == F.lit(value))
+    return attrs.where(hit).select(*TOKEN_KEY).distinct()

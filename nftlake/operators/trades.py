@@ -8,26 +8,24 @@ document text) and never add prices of different currencies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nftlake.functions import json as J
 from nftlake.functions.time import parse_block_time, utc_month_start
 from nftlake.functions.wei import whole_price
 
-_TEXT = ["transaction_hash", "seller_address", "buyer_address", "token_address", "marketplace_address",
-         "price_token_address", "block_hash"]
+_FIELDS = ["transaction_hash", "transaction_index", "token_ids", "seller_address", "buyer_address", "token_address",
+           "marketplace_address", "price", "price_token_address", "block_timestamp", "block_number", "block_hash"]
 
 
-def _token_ids(doc) -> F.Column:
-    ids = F.try_variant_get(doc, "$.d.token_ids", "array<variant>")
-    return F.transform(ids, lambda v: J.json_scalar_text(v))
+def _token_ids(doc: Column) -> Column:
+    return F.transform(J.elements(J.field(doc, "token_ids")), J.text_of)
 
 
 def parse_trades(raw_trades: DataFrame) -> DataFrame:
     """Typed trade rows from sale documents; invalid JSON gives nothing, repeats stay."""
-    d = J.with_document(raw_trades.select("nft_address", "token_id", "json_data"))
-    d = d.where(J.json_is_valid_object("json_data", F.col("doc")))
+    d = J.with_document(raw_trades.select("nft_address", "token_id", "json_data"), _FIELDS).where(J.is_object("doc"))
     doc = F.col("doc")
     return d.select(
         "nft_address", "token_id",
@@ -50,7 +48,7 @@ def sales(raw_trades: DataFrame) -> DataFrame:
     """One row per sale (transaction): the least document among its valid rows, parsed."""
     v = raw_trades.select("transaction_hash", "json_data").where(J.json_is_valid("json_data"))
     one = v.groupBy("transaction_hash").agg(F.min("json_data").alias("json_data"))
-    d = J.with_document(one)
+    d = J.with_document(one, _FIELDS)
     doc = F.col("doc")
     ids = _token_ids(doc)
     return d.select(
@@ -91,7 +89,7 @@ def trade_transfer_reconciliation(raw_trades: DataFrame, transfers: DataFrame) -
     """Each sale token checked against transfers: 'ok', 'missing' or 'buyer_mismatch'."""
     v = raw_trades.select("transaction_hash", "token_id", "json_data").where(J.json_is_valid("json_data"))
     one = v.groupBy("transaction_hash", "token_id").agg(F.min("json_data").alias("json_data"))
-    d = J.with_document(one)
+    d = J.with_document(one, ["token_address", "buyer_address"])
     sale_tokens = d.select(
         "transaction_hash", "token_id",
         J.json_string(F.col("doc"), "token_address").alias("token_address"),

@@ -36,11 +36,10 @@ def test_value_change_is_one_aggregation_without_a_join(spark, data_root):
     assert "PushedFilters: [IsNotNull(nft_address), IsNotNull(token_id), IsNotNull(block_timestamp)]" in plan
 
 
-def test_token_parsing_has_no_python_and_reuses_the_scan_partitioning(spark, data_root):
+def test_token_parsing_has_no_python_and_shuffles_once_per_aggregation(spark, data_root):
     plan = plan_text(analytics.top_collections_preview(spark, os.path.join(data_root, "sf0.001")))
     assert "EvalPython" not in plan
-    # The small scan is spread on the token key; the per-token aggregation then needs no shuffle of its
-    # own, so only the spread and the per-collection count exchange rows.
+    # One exchange for the row kept per token, one for the count per collection.
     assert plan.count("Exchange") == 2
     df = jobs.flatten_transfer_pages(spark, os.path.join(data_root, "sf0.001"))
     assert "EvalPython" not in plan_text(df)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -37,7 +36,9 @@ log = logging.getLogger(__name__)
 
 
 def _source_tag(tables_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """A short name for a table folder, the same from every working directory."""
+    place = locations.local_path(tables_dir) or tables_dir.rstrip("/")
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def _store(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -46,15 +46,21 @@ def read_report(spark: SparkSession, path: str, report: str) -> DataFrame:
     return back.toDF(*[_snake(h) for h in _headers(report)])
 
 
+# Names keep outer spaces, quotes and backslashes; a quote inside a value is doubled.
+_CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False}
+
+
 def write_report_csv(df: DataFrame, path: str, header: list[str]) -> None:
     """Writes ``df`` as UTF-8, comma-separated files with a Title Case header row."""
     named = df.toDF(*header)
-    named.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    named.write.mode("overwrite").options(**_CSV).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Reads report CSVs written by ``write_report_csv`` with a declared schema."""
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    """Reads report CSVs written by ``write_report_csv`` with a declared schema; values may hold line breaks."""
+    # A stand-in for missing values that no name holds keeps them apart from empty ones.
+    return spark.read.schema(schema).options(**_CSV, multiLine=True, nullValue="\0").csv(path)
 
 
 # Archived fetch times keep their microseconds.

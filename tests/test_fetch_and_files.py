@@ -98,3 +98,17 @@ def test_dashboard_exports_round_trip(spark, data_root):
         cols = back.columns
         want = df.select(*cols)
         assert sorted(map(repr, back.collect())) == sorted(map(repr, want.collect())), report
+
+
+def test_report_csv_keeps_every_character_of_a_name(spark, tmp_path):
+    names = [" outer spaces ", "two\nlines", "carriage\r\nreturn", 'say "x"', 'back\\slash\\"', "a,b", "", None, "\\", "\t"]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, name string").coalesce(1)
+    files.write_report_csv(df, str(tmp_path / "report"), ["Id", "Name"])
+    back = files.read_report_csv(spark, str(tmp_path / "report"), "`Id` int, `Name` string").collect()
+    assert [r[1] for r in sorted(back)] == names
+
+
+def test_remote_table_folders_have_one_name_from_every_working_directory(tmp_path, monkeypatch):
+    here = jobs._source_tag("hdfs://store/tables"), jobs._source_tag("/data/tables")
+    monkeypatch.chdir(tmp_path)
+    assert here == (jobs._source_tag("hdfs://store/tables/"), jobs._source_tag("file:///data/tables"))

@@ -56,7 +56,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def latest_per_key(spark: SparkSession, root: str, keys: list[str], columns: list[str],
-                   schema_if_empty: StructType) -> DataFrame:
+                   schema_if_empty: StructType | str) -> DataFrame:
     """The newest row of each key in an update log written by ``write_batch``."""
     if not exists(spark, root):
         return spark.createDataFrame([], schema_if_empty)

@@ -1,19 +1,15 @@
 """Streaming market aggregates that keep late rows.
 
 Block times of backfilled rows can be months old, so these queries use no
-watermark: state holds one row per key (collection and day, token) or the
-sessions of each buyer, and late rows update it. State grows with
-collections x days, tokens and sessions, not with rows.
+watermark: state holds one row per key (collection and day, token, or buyer
+and half hour), and late rows update it. State grows with the keys, not
+with rows.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -21,7 +17,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 from nftlake.functions.time import utc_day
@@ -42,11 +37,7 @@ VALUE_SCHEMA = StructType([
     StructField("difference", DecimalType(38, 0)),
 ])
 SESSION_COLUMNS = ["buyer_address", "session_start", "session_end", "transfers", "total_value"]
-SESSION_SCHEMA = StructType([
-    StructField("buyer_address", StringType()), StructField("session_start", TimestampType()),
-    StructField("session_end", TimestampType()), StructField("transfers", LongType()),
-    StructField("total_value", DecimalType(38, 0)),
-])
+
 
 def daily_volume_updates(stream: DataFrame) -> DataFrame:
     """Running count, paid count and exact wei per (collection, UTC day)."""
@@ -99,91 +90,55 @@ def token_value_change_stream(spark: SparkSession, tables_dir: str, ckpt: str |
     return latest_per_key(spark, out, ["nft_address", "token_id"], VALUE_COLUMNS, VALUE_SCHEMA)
 
 
-_GAP = pd.Timedelta(minutes=30)
-SESSION_STATE = "starts array<timestamp>, ends array<timestamp>, counts array<bigint>, totals array<string>"
-SESSION_OUT = ("buyer_address string, session_start timestamp, session_end timestamp, transfers bigint, "
-               "total_value decimal(38,0)")
+# Purchases at most this many microseconds apart belong to one session.
+SESSION_GAP = 30 * 60 * 1_000_000
+SLOT_COLUMNS = ["buyer_address", "slot", "first_time", "last_time", "transfers", "valued", "total"]
+SLOT_SCHEMA = "buyer_address string, slot bigint, first_time timestamp, last_time timestamp, " \
+              "transfers bigint, valued bigint, total decimal(38,0)"
 
 
-def _session_merger():
-    """Builds the per-buyer merge function.
+def purchase_slots(stream: DataFrame) -> DataFrame:
+    """Running totals of each buyer's purchases per half-hour slot.
 
-    It is created inside this factory so that Spark ships it to the Python
-    workers by value; the workers then need only pandas and pyspark, not
-    this package.
+    Purchases of one slot are less than 30 minutes apart, so they always
+    share a session, and a busy buyer is summed before the shuffle.
     """
-    gap = _GAP
-
-    def merge_sessions(key, batches, state: GroupState):
-        """Merges a buyer's new purchases into its stored sessions and emits all of its sessions.
-
-        Stored sessions are intervals with a count and an exact total; new
-        purchases are points. Sorting both by start and joining neighbours at
-        most 30 minutes apart gives the same sessions as recomputing from every
-        purchase, including a late purchase that bridges two old sessions.
-        """
-        items = []
-        if state.exists:
-            starts, ends, counts, totals = state.get
-            for s, e, c, t in zip(starts, ends, counts, totals):
-                items.append([pd.Timestamp(s), pd.Timestamp(e), int(c), None if t is None else Decimal(t)])
-        for pdf in batches:
-            for ts, wei in zip(pdf["block_timestamp"], pdf["wei"]):
-                t = pd.Timestamp(ts)
-                items.append([t, t, 1, None if wei is None or pd.isna(wei) else Decimal(wei)])
-        items.sort(key=lambda x: (x[0], x[1]))
-        merged = []
-        for it in items:
-            if merged and it[0] - merged[-1][1] <= gap:
-                cur = merged[-1]
-                cur[1] = max(cur[1], it[1])
-                cur[2] += it[2]
-                cur[3] = it[3] if cur[3] is None else (cur[3] if it[3] is None else cur[3] + it[3])
-            else:
-                merged.append(list(it))
-        state.update((
-            [m[0].to_pydatetime() for m in merged], [m[1].to_pydatetime() for m in merged],
-            [m[2] for m in merged], [None if m[3] is None else str(m[3]) for m in merged],
-        ))
-        yield pd.DataFrame({
-            "buyer_address": [key[0]] * len(merged),
-            "session_start": [m[0] for m in merged],
-            "session_end": [m[1] for m in merged],
-            "transfers": [m[2] for m in merged],
-            "total_value": [m[3] for m in merged],
-        })
-
-    return merge_sessions
+    t = stream.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull()).select(
+        F.col("to_address").alias("buyer_address"), "block_timestamp", to_wei("value").alias("wei"))
+    micros = F.unix_micros("block_timestamp")
+    return t.groupBy("buyer_address", (micros - F.pmod(micros, F.lit(SESSION_GAP))).alias("slot")).agg(
+        F.min("block_timestamp").alias("first_time"), F.max("block_timestamp").alias("last_time"),
+        F.count(F.lit(1)).alias("transfers"), F.count("wei").alias("valued"),
+        F.try_sum("wei").try_cast("decimal(38,0)").alias("total"))
+
+
+def sessions_of_slots(slots: DataFrame) -> DataFrame:
+    """Joins neighbouring slots into sessions; a buyer has at most 48 slots a day, however many purchases.
+
+    A total that needs more than 38 digits is NULL.
+    """
+    in_time = Window.partitionBy("buyer_address").orderBy("slot")
+    idle = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_time))
+    numbered = slots.withColumn("starts", F.coalesce(idle > SESSION_GAP, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("starts").over(in_time))
+    overflowed = F.coalesce(F.bool_or(F.col("total").isNull() & (F.col("valued") > 0)), F.lit(False))
+    return numbered.groupBy("buyer_address", "session").agg(
+        F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end"),
+        F.sum("transfers").alias("transfers"),
+        F.when(~overflowed, F.try_sum("total").try_cast("decimal(38,0)")).alias("total_value"),
+    ).select(*SESSION_COLUMNS)
 
 
 def buyer_activity_sessions(spark: SparkSession, tables_dir: str, ckpt: str | None = None,
                             out: str | None = None) -> DataFrame:
-    """Streams purchases into buyer sessions; each batch rewrites only the buyers it touched.
+    """Streams purchases into half-hour totals and returns the buyer sessions they form.
 
-    Per-buyer state holds the buyer's sessions (not its purchases), so a
-    late purchase can still join or bridge old sessions without a
-    watermark. Each batch writes the full session list of every buyer it
-    touched; the table is each buyer's newest list.
+    State holds one row per buyer and active half hour. A late purchase
+    updates its slot and can so join or bridge old sessions without a
+    watermark.
     """
     if ckpt is None or out is None:
         ckpt, out = run_locations(spark, "buyer_activity_sessions")
     stream = read_stream(spark, tables_dir, "nft_transfers", TRANSFERS)
-    purchases = stream.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull()).select(
-        "to_address", "block_timestamp", to_wei("value").alias("wei"))
-    sessions = purchases.groupBy("to_address").applyInPandasWithState(
-        _session_merger(), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    w = sessions.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(
-        lambda df, batch_id: write_batch(df, out, batch_id)).trigger(availableNow=True)
-    w.start().awaitTermination()
-    return latest_per_buyer(spark, out)
-
-
-def latest_per_buyer(spark: SparkSession, root: str) -> DataFrame:
-    """Each buyer's sessions from the newest batch that touched the buyer."""
-    from nftlake.streaming.common import exists
-
-    if not exists(spark, root):
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    log = spark.read.parquet(root)
-    newest = log.groupBy("buyer_address").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["buyer_address", "batch_id"], "left_semi").select(*SESSION_COLUMNS)
+    _run_update_log(purchase_slots(stream), ckpt, out)
+    return sessions_of_slots(latest_per_key(spark, out, ["buyer_address", "slot"], SLOT_COLUMNS, SLOT_SCHEMA))

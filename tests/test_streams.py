@@ -10,6 +10,7 @@ from nftlake.sources.tables import read_api_pages, read_crawl_progress, read_tok
 from nftlake.streaming import ingest as ingest_stream
 from nftlake.streaming import market
 from tests.compare import duck, same_rows
+from tests.rows import transfer, transfers, ts
 
 
 def _split_table(spark, df, name, folder):
@@ -58,6 +59,24 @@ def test_buyer_sessions_resume_and_merge_late_rows(spark, data_root):
     assert ok, why
 
 
+def test_sessions_are_exact_and_independent_of_the_time_zone(spark):
+    # Minutes 0, 30 and 60 touch each other; minute 91 comes 31 minutes later. Day 71 holds New York's clock change at 7:00 UTC.
+    rows = [transfer(t=ts(71, 390 + m), value=v, to="0xb") for m, v in
+            ((0, str(10**30)), (30, "1"), (60, None), (91, None))]
+    rows += [transfer(t=ts(0), value="9" * 38, to="0xc"), transfer(t=ts(0, 1), value="1", to="0xc"), transfer(t=None)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = market.sessions_of_slots(market.purchase_slots(transfers(spark, rows)))
+        got = sorted((r.buyer_address, r.start, r.end, r.transfers, r.total_value) for r in found.select(
+            "*", F.unix_seconds("session_start").alias("start"), F.unix_seconds("session_end").alias("end")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    at = [int(ts(71, 390 + m).timestamp()) for m in (0, 60, 91)]
+    assert got == [("0xb", at[0], at[1], 3, 10**30 + 1), ("0xb", at[2], at[2], 1, None),
+                   ("0xc", int(ts(0).timestamp()), int(ts(0, 1).timestamp()), 2, None)]
+
+
 def test_page_ingestion_resumes_without_duplicates(spark, data_root):
     src = os.path.join(data_root, "odd")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")

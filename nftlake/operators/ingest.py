@@ -139,7 +139,10 @@ def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str]) ->
 
 
 def new_token_rows(pages: DataFrame, stored_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(new_rows, quarantined)`` of token pages against the stored raw token keys."""
+    """``(new_rows, quarantined)`` of token pages against the stored raw token keys.
+
+    New rows also carry the ``fetched_at`` of their page.
+    """
     items, bad_pages = page_items(pages, "tokens", ["token_address", "token_id"])
     rows = items.select(
         F.lower("nft_address").alias("nft_address"),
@@ -154,12 +157,12 @@ def new_token_rows(pages: DataFrame, stored_raw: DataFrame) -> tuple[DataFrame,
     best = first_per_key(good, TOKEN_KEY, ["fetched_at", "item_json"])
     stored = stored_raw.select(F.lower("nft_address").alias("nft_address"), "token_address", "token_id")
     fresh = insert_ignore(stored, best, TOKEN_KEY).select(
-        *TOKEN_KEY, load_time("fetched_at").alias("insert_date"), F.col("item_json").alias("json_data"))
+        *TOKEN_KEY, load_time("fetched_at").alias("insert_date"), F.col("item_json").alias("json_data"), "fetched_at")
     return fresh, bad_pages.unionByName(bad_items)
 
 
 def new_transfer_rows(pages: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(new_rows, quarantined)`` of transfer pages against the stored transfer events."""
+    """``(new_rows, quarantined)`` of transfer pages against the stored transfer events, with ``fetched_at``."""
     items, bad_pages = page_items(pages, "transfers", TRANSFER_FIELDS)
     rows = items.select(*_transfer_row(F.lower("nft_address")), "fetched_at",
                         J.is_object("item").alias("is_obj"))
@@ -170,12 +173,12 @@ def new_transfer_rows(pages: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
     good = rows.where(ok).drop("is_obj")
     best = first_per_key(good, TRANSFER_KEY, ["fetched_at", "json_data"])
     existing = stored.select(F.lower("nft_address").alias("nft_address"), "transaction_hash", "log_index", "token_id")
-    fresh = insert_ignore(existing, best, TRANSFER_KEY).drop("fetched_at")
-    return fresh.select(*[c for c in stored.columns]), bad_pages.unionByName(bad_items)
+    fresh = insert_ignore(existing, best, TRANSFER_KEY)
+    return fresh.select(*stored.columns, "fetched_at"), bad_pages.unionByName(bad_items)
 
 
 def new_trade_rows(pages: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(new_rows, quarantined)`` of trade pages: one row per sale token not yet stored."""
+    """``(new_rows, quarantined)`` of trade pages: one row per sale token not yet stored, with ``fetched_at``."""
     items, bad_pages = page_items(pages, "trades", ["transaction_hash", "token_ids"])
     rows = items.select(
         F.lower("nft_address").alias("nft_address"),
@@ -192,7 +195,8 @@ def new_trade_rows(pages: DataFrame, stored: DataFrame) -> tuple[DataFrame, Data
                                "fetched_at", "item_json")
     best = first_per_key(exploded, TRADE_KEY, ["fetched_at", "item_json"])
     existing = stored.select(F.lower("nft_address").alias("nft_address"), "transaction_hash", "token_id")
-    fresh = insert_ignore(existing, best, TRADE_KEY).select(*TRADE_KEY, F.col("item_json").alias("json_data"))
+    fresh = insert_ignore(existing, best, TRADE_KEY).select(
+        *TRADE_KEY, F.col("item_json").alias("json_data"), "fetched_at")
     return fresh, bad_pages.unionByName(bad_items)
 
 
@@ -250,14 +254,8 @@ def completion_status(progress: DataFrame) -> DataFrame:
         .withColumn("in_progress", F.lit(False)).select(*PROGRESS_COLUMNS)
 
 
-def update_progress(progress: DataFrame, pages: DataFrame) -> DataFrame:
-    """Crawl state per (feed, nft_address) after a set of fetched pages.
-
-    Counters come from the latest page (greatest fetched_at, then page
-    number); the cursor is the latest non-NULL one; items are counted once
-    per distinct page number, added to the stored count; a NULL latest
-    cursor, or pages covering a non-zero total, finishes the crawl.
-    """
+def page_facts(pages: DataFrame) -> DataFrame:
+    """What crawl progress needs of each readable page: its counters, its cursor and its number of items."""
     p = J.with_document(pages.select(*PAGE_COLUMNS), ["total", "page", "page_size", "cursor", "result"], "body")
     total = J.json_integer(F.col("doc"), "total")
     page = J.json_integer(F.col("doc"), "page")
@@ -265,9 +263,24 @@ def update_progress(progress: DataFrame, pages: DataFrame) -> DataFrame:
     cursor = J.json_string(F.col("doc"), "cursor")
     n_items = F.coalesce(F.size(J.elements(J.field("doc", "result"))), F.lit(0))
     ok = J.is_object("doc") & total.isNotNull() & page.isNotNull() & size.isNotNull()
-    parsed = p.where(F.coalesce(ok, F.lit(False))).select(
+    return p.where(F.coalesce(ok, F.lit(False))).select(
         "feed", "nft_address", "fetched_at", total.alias("total"), page.alias("page"), size.alias("page_size"),
         cursor.alias("cursor"), F.greatest(n_items, F.lit(0)).alias("items"))
+
+
+def update_progress(progress: DataFrame, pages: DataFrame) -> DataFrame:
+    """Crawl state per (feed, nft_address) after a set of fetched pages."""
+    return progress_with_facts(progress, page_facts(pages))
+
+
+def progress_with_facts(progress: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Crawl state per (feed, nft_address) after the pages described by ``page_facts``.
+
+    Counters come from the latest page (greatest fetched_at, then page
+    number); the cursor is the latest non-NULL one; items are counted once
+    per distinct page number, added to the stored count; a NULL latest
+    cursor, or pages covering a non-zero total, finishes the crawl.
+    """
     per_page = parsed.groupBy("feed", "nft_address", "page").agg(F.max("items").alias("items"))
     counted = per_page.groupBy("feed", "nft_address").agg(F.sum("items").cast("bigint").alias("seen"))
     latest = parsed.groupBy("feed", "nft_address").agg(

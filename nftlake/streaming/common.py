@@ -3,8 +3,7 @@
 Sinks write each micro-batch into its own ``batch_id=<n>`` folder with
 overwrite, so a batch replayed after a failure replaces its own output
 instead of adding to it. Results are read back from those folders: an
-update log keeps the latest batch's row per key; a snapshot sink keeps the
-latest batch's folder.
+update log keeps the latest batch's row per key.
 """
 
 from __future__ import annotations
@@ -64,12 +63,3 @@ def latest_per_key(spark: SparkSession, root: str, keys: list[str], columns: lis
     rest = [c for c in columns if c not in keys]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("r"))
     return best.select(*keys, *[F.col("r." + c).alias(c) for c in rest]).select(*columns)
-
-
-def latest_snapshot(spark: SparkSession, root: str, columns: list[str], schema_if_empty: StructType) -> DataFrame:
-    """The rows of the newest batch folder of a snapshot sink."""
-    if not exists(spark, root):
-        return spark.createDataFrame([], schema_if_empty)
-    log = spark.read.parquet(root)
-    newest = log.agg(F.max("batch_id").alias("batch_id"))
-    return log.join(F.broadcast(newest), "batch_id", "left_semi").select(*columns)

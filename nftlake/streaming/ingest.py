@@ -1,12 +1,13 @@
 """Incremental ingestion of landed API pages.
 
 The landing folder is read as a file stream. Each micro-batch flattens its
-pages, keeps the earliest copy of each item key, drops keys already stored
-(in the existing table or appended by earlier batches) and appends the rest
-into its own ``batch_id=<n>`` folder. A replayed batch overwrites its own
-folder and checks keys only against earlier batches, so restarts never add
-or lose rows. Bad pages and items go to a quarantine folder, and each batch
-writes a new crawl-progress snapshot.
+pages, keeps the earliest copy of each item key, drops keys of the existing
+table and writes the rest into its own ``batch_id=<n>`` folder. A key may
+arrive again in a later batch; reading the folders back keeps its earliest
+fetch, so the order of arrival does not matter. A replayed batch overwrites
+its own folder, so restarts never add or lose rows. Bad pages and items go
+to a quarantine folder. Each batch also writes the counters of its pages,
+from which crawl progress is computed, every page number counting once.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 
 from nftlake.operators import ingest as op
 from nftlake.sources import locations
-from nftlake.sources.schemas import API_PAGES, CRAWL_PROGRESS, TOKEN_RAW, TRADE_RAW, TRANSFERS
+from nftlake.sources.schemas import API_PAGES, TOKEN_RAW, TRADE_RAW, TRANSFERS
 from nftlake.sources.tables import read_crawl_progress, read_table
-from nftlake.streaming.common import exists, latest_snapshot, read_stream, write_batch
+from nftlake.streaming.common import exists, read_stream, write_batch
 
 FEEDS = {
-    "tokens": ("nft_token_raw", TOKEN_RAW, op.new_token_rows),
-    "transfers": ("nft_transfers", TRANSFERS, op.new_transfer_rows),
-    "trades": ("nft_trade_raw", TRADE_RAW, op.new_trade_rows),
+    "tokens": ("nft_token_raw", TOKEN_RAW, op.new_token_rows, op.TOKEN_KEY),
+    "transfers": ("nft_transfers", TRANSFERS, op.new_transfer_rows, op.TRANSFER_KEY),
+    "trades": ("nft_trade_raw", TRADE_RAW, op.new_trade_rows, op.TRADE_KEY),
 }
 
 
@@ -37,35 +38,23 @@ def ingest_pages(
     progress_root: str,
 ) -> DataFrame:
     """Runs the ingestion stream for ``feed`` over the available pages and returns the appended rows."""
-    table, schema, new_rows = FEEDS[feed]
+    table, schema, new_rows, keys = FEEDS[feed]
     stored = read_table(spark, tables_dir, table)
-    start_progress = read_crawl_progress(spark, tables_dir)
 
     def handle(pages: DataFrame, batch_id: int) -> None:
         mine = pages.where(F.col("feed") == F.lit(feed))
-        earlier = None
-        if exists(spark, target):
-            earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id).drop("batch_id")
-        known = stored if earlier is None else stored.unionByName(earlier.select(*stored.columns))
-        fresh, bad = new_rows(mine, known)
+        fresh, bad = new_rows(mine, stored)
         write_batch(fresh, target, batch_id)
         write_batch(bad, quarantine, batch_id)
-        if exists(spark, progress_root):
-            current = spark.read.parquet(progress_root)
-            prior = current.where(F.col("batch_id") < batch_id)
-            newest = prior.agg(F.max("batch_id").alias("batch_id"))
-            base = prior.join(F.broadcast(newest), "batch_id", "left_semi").drop("batch_id")
-            base = base if base.take(1) else start_progress
-        else:
-            base = start_progress
-        write_batch(op.update_progress(base, mine), progress_root, batch_id)
+        write_batch(op.page_facts(mine), progress_root, batch_id)
 
     stream = read_stream(spark, tables_dir, "api_pages", API_PAGES)
     q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True)
     q.start().awaitTermination()
     if not exists(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(target).select(*schema.fieldNames())
+    rows = spark.read.parquet(target).select(*schema.fieldNames(), "fetched_at")
+    return op.first_per_key(rows, keys, ["fetched_at", "json_data"]).select(*schema.fieldNames())
 
 
 def _ingest_run(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -89,6 +78,9 @@ def ingest_trade_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_run(spark, tables_dir, "trades")
 
 
-def progress_after(spark: SparkSession, progress_root: str) -> DataFrame:
-    """The newest crawl-progress snapshot written by an ingestion run."""
-    return latest_snapshot(spark, progress_root, CRAWL_PROGRESS.fieldNames(), CRAWL_PROGRESS)
+def progress_after(spark: SparkSession, tables_dir: str, progress_root: str) -> DataFrame:
+    """The stored crawl progress brought up to date with every page that ingestion has read."""
+    progress = read_crawl_progress(spark, tables_dir)
+    if not exists(spark, progress_root):
+        return progress
+    return op.progress_with_facts(progress, spark.read.parquet(progress_root))

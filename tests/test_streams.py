@@ -10,7 +10,7 @@ from nftlake.sources.tables import read_api_pages, read_crawl_progress, read_tok
 from nftlake.streaming import ingest as ingest_stream
 from nftlake.streaming import market
 from tests.compare import duck, same_rows
-from tests.rows import transfer, transfers, ts
+from tests.rows import pages, progress, token_raw, transfer, transfers, ts
 
 
 def _split_table(spark, df, name, folder):
@@ -92,15 +92,32 @@ def test_page_ingestion_resumes_without_duplicates(spark, data_root):
     keys = ["nft_address", "token_address", "token_id"]
     assert resumed.count() == resumed.select(*keys).distinct().count() == again.count()
     one_shot, _ = ingest.new_token_rows(read_api_pages(spark, src), read_token_raw(spark, src))
-    assert sorted(map(tuple, resumed.select(*keys).collect())) == sorted(map(tuple, one_shot.select(*keys).collect()))
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, one_shot.select(*resumed.columns).collect()))
+
+
+def test_earliest_fetch_wins_and_a_page_counts_once_whatever_arrives_first(spark):
+    def page(day, name):
+        item = {"token_address": "0xc1", "token_id": "1", "name": name}
+        return ("tokens", "0xC1", ts(day), {"total": 900, "page": 0, "page_size": 1, "cursor": name, "result": [item]})
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    token_raw(spark, []).write.parquet(folder + "/nft_token_raw.parquet")
+    progress(spark, []).write.parquet(folder + "/crawl_progress.parquet")
+    args = ("tokens", folder + "/rows", folder + "/ckpt", folder + "/bad", folder + "/progress")
+    for day, name in ((2, "later"), (1, "earlier")):
+        pages(spark, [page(day, name)]).write.mode("append").parquet(folder + "/api_pages.parquet")
+        rows = ingest_stream.ingest_pages(spark, folder, *args).collect()
+        assert len(rows) == 1 and name in rows[0].json_data
+    state = ingest_stream.progress_after(spark, folder, folder + "/progress").collect()
+    assert [(r.total_processed, r.api_cursor) for r in state] == [(1, "later")]
 
 
 def test_ingestion_writes_a_progress_snapshot(spark, data_root):
     src = os.path.join(data_root, "sf0.01")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ingest_stream.ingest_pages(spark, src, "transfers", work + "/rows", work + "/ckpt", work + "/bad", work + "/progress")
-    snapshot = ingest_stream.progress_after(spark, work + "/progress")
-    pages = read_api_pages(spark, src).where("feed = 'transfers'").select("nft_address").distinct()
-    touched = snapshot.join(pages, "nft_address", "left_semi").where("feed = 'transfers'").collect()
+    snapshot = ingest_stream.progress_after(spark, src, work + "/progress")
+    crawled = read_api_pages(spark, src).where("feed = 'transfers'").select("nft_address").distinct()
+    touched = snapshot.join(crawled, "nft_address", "left_semi").where("feed = 'transfers'").collect()
     assert touched and all(r["in_progress"] is False and r["api_page_size"] is not None for r in touched)
     assert snapshot.count() >= read_crawl_progress(spark, src).count()

@@ -17,12 +17,15 @@ from nftlake.functions import json as J
 from nftlake.functions.text import number_or_zero
 from nftlake.functions.time import load_time, parse_block_time
 from nftlake.operators.ranking import number_rows
+from nftlake.sources.locations import checkpoint_root
 from nftlake.sources.schemas import PROGRESS_COLUMNS
 
 PAGE_COLUMNS = ["feed", "nft_address", "fetched_at", "body"]
 TRANSFER_KEY = ["nft_address", "transaction_hash", "log_index", "token_id"]
 TRADE_KEY = ["nft_address", "transaction_hash", "token_id"]
 TOKEN_KEY = ["nft_address", "token_address", "token_id"]
+# Keys of a batch that are sent to every executor instead of shuffling the stored table.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def page_items(pages: DataFrame, feed: str, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -127,14 +130,21 @@ def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``incoming`` whose key is not in ``existing`` (the stored row wins).
 
-    The stored keys are first cut down to those that occur in the incoming
-    batch (a semi-join whose small side is the batch), so the stored table
-    is scanned for its key columns but never shuffled as a whole; the final
-    anti-join then runs between two batch-sized sets.
+    The incoming rows are checkpointed and their keys measured. Up to
+    ``BROADCAST_BYTES`` of keys are broadcast, so the stored table is scanned
+    for its key columns but not shuffled; more keys are joined by shuffle.
     """
-    batch_keys = incoming.select(*keys).distinct()
+    checkpoint_root(incoming.sparkSession)
+    incoming = incoming.checkpoint()
+    width = F.octet_length(F.concat_ws("", *[F.col(k).cast("string") for k in keys])) + F.lit(64)
+    size = incoming.agg(F.sum(width)).first()[0] or 0
+
+    def sent(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+    batch_keys = sent(incoming.select(*keys).distinct())
     stored = existing.select(*keys)
-    seen = stored.join(batch_keys, _key_match(stored, batch_keys, keys), "left_semi").distinct()
+    seen = sent(stored.join(batch_keys, _key_match(stored, batch_keys, keys), "left_semi").distinct())
     return incoming.join(seen, _key_match(incoming, seen, keys), "left_anti")
 
 

@@ -114,7 +114,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, rewo
     """The benchmark items (item_id, text and optionally answer) that documents (doc_id, text) hold.
 
     Returns doc_id, item_id, cosine and common, the share of the item's
-    words that the document has in order. A pair counts from a share of
+    words that one passage of the document, about three times as long as the
+    item at most, has in order. A pair counts from a share of
     ``copied``, or of ``reworded`` if most words of the answer are there too,
     and never if the words present carry less than ``reworded`` of the item's
     weight.
@@ -170,7 +171,7 @@ def _find_block(docs, block, weights, space, cosine, reworded, copied) -> DataFr
                 ends = np.minimum(starts + WINDOW, bounds[doc + 1])
                 likely = known[ends] - known[starts] >= 0.15 * (total[ends] - total[starts])
                 starts, ends, doc = starts[likely], ends[likely], doc[likely]
-                best: dict[tuple[int, int], list] = {}
+                spans: dict[tuple[int, int], list] = {}
                 for at in range(0, len(starts), 2_000):
                     s, e = starts[at:at + 2_000], ends[at:at + 2_000]
                     place = np.minimum(s[:, None] + np.arange(WINDOW), len(feature) - 1)
@@ -180,10 +181,15 @@ def _find_block(docs, block, weights, space, cosine, reworded, copied) -> DataFr
                     z /= np.maximum(np.linalg.norm(z, axis=1), 1e-9)[:, None]
                     near = z @ latent.T
                     for i, j in zip(*np.nonzero(near >= cosine), strict=True):
-                        hit = best.setdefault((int(doc[at + i]), int(j)), [s[i], e[i], 0.0])
-                        hit[:] = min(hit[0], s[i]), max(hit[1], e[i]), max(hit[2], float(near[i, j]))
-                keys, out = part.column("doc_id").to_pylist(), []
-                for (d, j), (s, e, near) in best.items():
+                        # Windows that meet are read together up to the item's length: in a long enough text the
+                        # words of almost any item occur in order.
+                        own = spans.setdefault((int(doc[at + i]), int(j)), [])
+                        if own and s[i] <= own[-1][1] and e[i] - own[-1][0] <= len(words[j]):
+                            own[-1][1:] = e[i], max(own[-1][2], float(near[i, j]))
+                        else:
+                            own.append([s[i], e[i], float(near[i, j])])
+                best: dict[tuple[int, int], tuple[float, float]] = {}
+                for d, j, s, e, near in ((*pair, *span) for pair, own in spans.items() for span in own):
                     n = len(words[j])
                     text = all_words[max(bounds[d], s - n):min(bounds[d + 1], e + n)].tolist()
                     shared = sum(worth[j][w] for w in worth[j].keys() & set(text))
@@ -191,8 +197,10 @@ def _find_block(docs, block, weights, space, cosine, reworded, copied) -> DataFr
                         continue
                     common = common_subsequence(words[j], text) / n
                     if common >= copied or common >= reworded and 2 * len(answers[j].intersection(text)) > len(answers[j]):
-                        out.append((keys[d], ids[j], near, common))
-                if out:
+                        best[d, j] = max(best.get((d, j), (0.0, 0.0)), (common, near))
+                if best:
+                    keys = part.column("doc_id").to_pylist()
+                    out = [(keys[d], ids[j], near, common) for (d, j), (common, near) in best.items()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64()] * 2 + [pa.float64()] * 2,
                                                         strict=True)], ["doc_id", "item_id", "cosine", "common"])

@@ -140,6 +140,17 @@ def test_benchmark_items_are_found_copied_and_reworded(spark, nothing):
     assert decontamination.find_items(nothing, items).count() == 0
 
 
+def test_words_of_an_item_all_over_a_long_document_are_no_match(spark):
+    words = made_up(21, 40).split()
+    parts = [" ".join(words[k:k + 10]) for k in range(0, 40, 10)]
+    apart = " ".join(f"{part} {made_up(30 + k, 3_000)}" for k, part in enumerate(parts))
+    on_and_on = " ".join(" ".join([part] * 15) for part in parts[:3])
+    rows = [(1, apart, "s"), (2, on_and_on, "s"), (3, f"{apart} {' '.join(words)} {apart}", "s")]
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontamination.find_items(spark.createDataFrame(rows, DOCS), items).collect()
+    assert [(r.doc_id, r.item_id, r.common) for r in found] == [(3, 7, 1.0)]
+
+
 def test_languages_and_mixtures(spark):
     r = random.Random(3)
     say = lambda letters, n: " ".join("".join(r.choices(letters, k=5)) for _ in range(n))

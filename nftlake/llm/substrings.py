@@ -9,7 +9,9 @@ transform of each shard of stretches and merge the transforms by refining
 their interleave (Holt and McMillan, 2014). After k rounds, suffixes are
 in the order of their first k bytes, and the borders between blocks tell
 which agree on them. After ``length`` rounds each block is one repeated
-string: no suffix is sorted again.
+string: no suffix is sorted again. An anchor inside a phrase that very many
+documents use has too many stretches for one task; their windows are
+matched one by one, by hash.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ _BYTE = _RANDOM.integers(1, 1 << 63, 256, "u8") * np.uint64(2) + np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 STRETCH = np.dtype([("anchor", "<u8"), ("mark", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "<u2")])
-# Bytes of text whose transforms are merged at once.
+# Bytes of text whose transforms are merged at once; an anchor with more is crowded.
 MERGE_BYTES = 500_000
 
 
@@ -162,6 +164,24 @@ def row_key() -> Column:
     return F.shiftleft(F.col("doc_id"), 8) + F.pmod(F.xxhash64("text"), F.lit(256))
 
 
+def crowded_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Key, start and size of every window of (key, start, anchor, piece) rows that stands earlier in another piece.
+
+    Windows meet their first place in a join, so no task needs all places of a string or an anchor.
+    """
+    windows = pieces.select("key", "anchor", F.explode(F.transform(
+        F.sequence(F.lit(0), F.octet_length("piece") - length), lambda i: F.struct(
+            (F.col("start") + i).alias("start"),
+            F.xxhash64(F.substring(F.col("piece"), i + 1, F.lit(length))).alias("mark")))).alias("x")).select(
+        "key", "anchor", "x.*")
+    place = F.struct("key", "start")
+    firsts = windows.groupBy("anchor", "mark").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Written, so that the join has its own exchange, of which Spark can split large partitions.
+    firsts = written(firsts.where("first < last").select("anchor", "mark", "first"), "crowded")
+    return windows.join(firsts, ["anchor", "mark"]).where(place > F.col("first")).select(
+        "key", "start", F.lit(length).cast("long").alias("size"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Byte spans of (key, text) rows that strings of ``length`` bytes with an earlier start cover: key, spans.
 
@@ -228,15 +248,21 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     found = written(docs.mapInArrow(file, "bucket long, rows binary, gone binary").groupBy("bucket").applyInPandas(
         sort_out, "key long, start long, size long, anchor long, open boolean"), "stretches")
 
-    asked = found.where("open").groupBy("key").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("asked"))
-    size = found.where("open").agg(F.sum("size")).first()[0] or 0
+    open_ = found.where("open")
+    size = open_.agg(F.sum("size")).first()[0] or 0
+    # At most one row for every MERGE_BYTES of open text.
+    crowded = open_.groupBy("anchor").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > MERGE_BYTES).select(
+        "anchor", F.lit(True).alias("crowded"))
+    asked = open_.join(F.broadcast(crowded), "anchor", "left").groupBy("key").agg(
+        F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("asked"))
     merges = max(spark.sparkContext.defaultParallelism * 4, size // MERGE_BYTES)
     raw = F.col("text").cast("binary")
     # Cut inside the array: exploding first would copy the whole text for every piece.
     pieces = F.transform("asked", lambda x: F.struct(
         F.pmod(F.xxhash64(x["anchor"]), F.lit(merges)).alias("merge"), x["start"].alias("start"),
+        x["anchor"].alias("anchor"), x["crowded"].alias("crowded"),
         F.substring(raw, (x["start"] + 1).cast("int"), x["size"].cast("int")).alias("piece")))
-    texts = docs.join(asked, "key").select("key", F.explode(pieces).alias("x")).select("key", "x.*")
+    texts = written(docs.join(asked, "key").select("key", F.explode(pieces).alias("x")).select("key", "x.*"), "pieces")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["key", "start"]).drop_duplicates("piece")
@@ -248,8 +274,10 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         runs = np.diff(np.append(new, len(rows)))
         return pd.DataFrame({"key": rows[new, 0], "start": rows[new, 1], "size": runs + length - 1})
 
-    shared = texts.groupBy("merge").applyInPandas(compare, "key long, start long, size long")
-    spans = found.where("not open").select("key", "start", "size").unionByName(shared)
+    shared = texts.where("crowded is null").select("merge", "key", "start", "piece").groupBy("merge").applyInPandas(
+        compare, "key long, start long, size long")
+    spans = found.where("not open").select("key", "start", "size").unionByName(shared).unionByName(
+        crowded_windows(texts.where("crowded"), length))
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
     def join(parts: Iterator) -> Iterator:

@@ -94,20 +94,41 @@ def test_packed_sequences_hold_all_tokens(docs, nothing):
     assert packing.pack_documents(nothing, default_tokenizer()).count() == 0
 
 
-def test_repeated_strings_equal_brute_force(docs, nothing):
-    got = {(r.doc_id, bytes(r.kept), r.n_removed) for r in substrings.remove_repeated_strings(docs).where("doc_id > 0").collect()}
+def without_repeats(docs) -> set[tuple[int, bytes, int]]:
     first, want = {}, set()
-    rows = sorted({(r.doc_id, (r.text or "").encode()) for r in docs.where("doc_id > 0").collect()})
-    for key, text in rows:
+    for key, text in sorted({(r.doc_id, (r.text or "").encode()) for r in docs.where("doc_id > 0").collect()}):
         gone = np.zeros(len(text), bool)
         for i in range(len(text) - 99):
             if first.setdefault(text[i:i + 100], (key, i)) != (key, i):
                 gone[i:i + 100] = True
         want.add((key, np.frombuffer(text, "u1")[~gone].tobytes(), int(gone.sum())))
-    assert got == want
+    return want
+
+
+def test_repeated_strings_equal_brute_force(docs, nothing):
+    got = {(r.doc_id, bytes(r.kept), r.n_removed) for r in substrings.remove_repeated_strings(docs).where("doc_id > 0").collect()}
+    assert got == without_repeats(docs)
     assert substrings.remove_repeated_strings(nothing).count() == 0
 
 
+def test_a_phrase_of_many_documents_does_not_fill_one_merge(spark, monkeypatch):
+    compare, most = substrings.repeated_windows, 8_000
+
+    def watched(texts, *rest):
+        assert sum(map(len, texts)) <= most, "too much text in one merge"
+        return compare(texts, *rest)
+
+    monkeypatch.setattr(substrings, "MERGE_BYTES", 2_000)
+    monkeypatch.setattr(substrings, "repeated_windows", watched)
+    # Phrases of 60 and of 120 bytes in ever new text, and some text around the short one that comes back.
+    short, long = made_up(41, 40)[:60], made_up(42, 60)[:120]
+    rows = [(i, f"{made_up(100 + i, 30)} {short} {made_up(500 + i % 150, 5)} {made_up(900 + i, 30)} {long} {made_up(1300 + i, 30)}", "s")
+            for i in range(1, 201)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {(r.doc_id, bytes(r.kept), r.n_removed) for r in substrings.remove_repeated_strings(docs).collect()}
+    assert got == without_repeats(docs)
+
+
 def test_near_duplicates(docs, nothing):
     got = {r.doc_id: (r.component_id, r.n_shingles) for r in jaccard.near_duplicate_documents(docs).collect()}
     assert [got[k][0] for k in range(1, 10)] == [1, 1, 1, 4, 5, 6, 1, 8, 9]

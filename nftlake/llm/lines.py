@@ -3,8 +3,9 @@
 Lines of several words are rare: when two documents share one, some of
 their text has a common source. Each such line leads to the first document
 that holds it, so a document meets a few earlier ones however many copies
-exist. Patience diff then aligns the two documents, and the common blocks
-go from the later one. Short lines, such as headings, never bring documents
+exist. Patience diff then aligns the two documents, with a longest common
+subsequence where no line is unique, and the common blocks go from the later
+one. Short lines, such as headings, never bring documents
 together, but they go with the block that they stand in.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,39 @@ from nftlake.llm.storage import written
 SMALL_TABLE = 500_000
 
 
+def _common_lengths(early: list, late: list) -> np.ndarray:
+    """Length of the longest common subsequence of ``late`` and each prefix of ``early``, by bit-parallel programming."""
+    places: dict = {}
+    for i, line in enumerate(early):
+        places[line] = places.get(line, 0) | 1 << i
+    full = state = (1 << len(early)) - 1
+    for line in late:
+        match = state & places.get(line, 0)
+        state = (state + match | state - match) & full
+    bits = np.frombuffer(state.to_bytes(len(early) // 8 + 1, "little"), "u1")
+    return np.concatenate([[0], np.cumsum(1 - np.unpackbits(bits, bitorder="little")[:len(early)].astype("i8"))])
+
+
+def longest_common_lines(early: list, late: list) -> list[int]:
+    """Positions in ``late`` of a longest common subsequence, in memory that grows with the lines (Hirschberg, 1975)."""
+    both = set(early) & set(late)
+    early, at = [line for line in early if line in both], [j for j, line in enumerate(late) if line in both]
+    late = [late[j] for j in at]
+    found, todo = [], [(0, len(early), 0, len(late))]
+    while todo:
+        a, b, c, d = todo.pop()
+        if a == b or c == d:
+            continue
+        if d - c == 1:
+            found += [at[c]] if late[c] in early[a:b] else []
+            continue
+        half = (c + d) // 2
+        lengths = _common_lengths(early[a:b], late[c:half]) + _common_lengths(early[a:b][::-1], late[half:d][::-1])[::-1]
+        cut = a + int(lengths.argmax())
+        todo += [(a, cut, c, half), (cut, b, half, d)]
+    return sorted(found)
+
+
 def common_lines(early: list, late: list) -> list[int]:
     """Positions in ``late`` that patience diff aligns with lines of ``early``, in order."""
     found, todo = [], [(0, len(early), 0, len(late))]
@@ -52,6 +87,8 @@ def common_lines(early: list, late: list) -> list[int]:
             b, d, at = at[0], at[1], back[at]
         if ends:
             todo.append((a, b, c, d))
+        else:
+            found += [c + j for j in longest_common_lines(early[a:b], late[c:d])]
     return sorted(found)
 
 

@@ -150,6 +150,17 @@ def test_shared_lines_go_from_the_later_document(spark, nothing):
     assert lines.remove_shared_lines(nothing).count() == 0
 
 
+def test_lines_that_stand_twice_in_the_first_document_are_aligned():
+    assert lines.common_lines(list("abxab"), list("yabz")) == [1, 2]
+    r = random.Random(51)
+    for _ in range(200):
+        early, late = (r.choices(range(6), k=r.randint(0, 30)) for _ in range(2))
+        found = lines.longest_common_lines(early, late)
+        rest = iter(early)
+        assert all(late[j] in rest for j in found)
+        assert len(found) == (decontamination.common_subsequence(early, late) if early else 0)
+
+
 def test_benchmark_items_are_found_copied_and_reworded(spark, nothing):
     item = made_up(21, 40)
     changed = " ".join(w if i % 5 else "other" for i, w in enumerate(item.split()))

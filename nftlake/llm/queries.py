@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nftlake.llm import decontamination, embeddings, jaccard, language, lines, packing, quality, substrings, token_files
+from nftlake.llm import decontamination, embeddings, jaccard, language, lines, packing, quality, ranked_search
+from nftlake.llm import shards, substrings, token_files
 from nftlake.llm.encoding import default_tokenizer
 from nftlake.llm.storage import read_documents
 
@@ -59,3 +60,15 @@ def repeated_string_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that stand earlier in the corpus."""
     left = substrings.remove_repeated_strings(read_documents(spark, tables_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size. More shards would move documents between all of them."""
+    placed = shards.shard_documents(read_documents(spark, tables_dir), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranked_search.ranked_documents(read_documents(spark, tables_dir), read_documents(spark, tables_dir, "benchmark"))

@@ -12,6 +12,8 @@ _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _BYTE[_SPACE] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# All ASCII characters but letters and digits.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _PLACE = _RANDOM.integers(1, 1 << 63, 64, "u8") * np.uint64(2) + np.uint64(1)
 
 
@@ -22,22 +24,23 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes | None], between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of all texts, A-Z lower-cased, and the number of words before each text (and in all).
 
     Words are runs of bytes other than space, tab, line feed, vertical tab,
-    form feed and carriage return.
+    form feed and carriage return, or than those that ``between`` marks, white
+    space among them.
     """
     raw = np.frombuffer(b" ".join([t or b"" for t in texts]) + b" ", "u1")
     ends = np.cumsum([len(t or b"") + 1 for t in texts])
-    word = ~_SPACE[raw]
+    word = ~between[raw]
     first = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
     if not len(first):
         return np.zeros(0, "u8"), np.zeros(len(texts) + 1, "i8")
     spans = np.diff(np.append(first, len(raw)))
     place = np.arange(first[0], len(raw)) - np.repeat(first, spans)
     powers = np.multiply.accumulate(np.full(int(spans.max()), _STEP))
-    hashes = mix(np.add.reduceat(_BYTE[raw[first[0]:]] * powers[place], first - first[0]))
+    hashes = mix(np.add.reduceat(np.where(between, np.uint64(0), _BYTE)[raw[first[0]:]] * powers[place], first - first[0]))
     return hashes, np.searchsorted(first, np.concatenate([[0], ends]))
 
 

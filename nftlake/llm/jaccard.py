@@ -3,12 +3,12 @@
 The join is a product of the document-by-shingle incidence matrix with its
 transpose, done in blocks that cannot link with each other.
 
-Blocks come from a pigeonhole argument. Two sets similar enough to link
-differ in at most d shingles, d following from their sizes. When all
-shingles are dealt into more than d parts, one part is equal in both sets.
-So documents are hung together when a whole part agrees, and the connected
-groups are the blocks. Sizes are split into levels that a linked pair can
-straddle by one, so a document takes part in its own level and the next.
+Blocks come from the rarest shingles. All shingles are put in one order, by
+the number of sets that hold them. Sets similar enough to link then share one
+of the first few of each, their number following from the set's size. Most
+documents begin with more shingles of their own than that and drop out. The
+others are hung onto the shingles they begin with, and the connected groups
+are the blocks.
 
 Inside a block, shared shingles become a 0/1 matrix whose product with its
 transpose is accumulated over column blocks. Pairs whose overlap is too
@@ -19,7 +19,6 @@ document, never all pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +34,8 @@ from nftlake.llm.words import mix, shingle_sets
 # Documents compared in one tile, and columns of the matrix multiplied at once.
 TILE = 2_000
 COLUMNS = 4_096
-# Tables up to this many rows of two or three numbers are broadcast; larger ones are joined by shuffle.
-SMALL_TABLE = 1_000_000
+# A shingle in more than this share of all documents is frequent; its documents are not gathered in one task.
+FREQUENT = 1 / 500
 
 
 def _sets(batches: Iterator, words: int) -> Iterator:
@@ -47,22 +46,23 @@ def _sets(batches: Iterator, words: int) -> Iterator:
             yield part, shingle_sets(part.column("text").cast(pa.binary()).to_pylist(), words)
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of one set, for its size level and the next."""
-    ratio, n, out = percent / 100, len(shingles), []
-    own = math.floor(math.log(n) / -math.log(ratio) + 1e-9)
-    for level in (own, own + 1):
-        largest = ratio ** -(level + 1)
-        differ = math.floor(2 * largest * (1 - ratio) / (1 + ratio) + 1e-9)
-        # Some parts stay empty and do not count: a quarter more parts than differences, and six.
-        parts = differ + differ // 4 + 6 if differ else 1
-        which = (shingles >> np.uint64(20)) % np.uint64(parts)
-        total, held = np.zeros(parts, "u8"), np.zeros(parts, bool)
-        np.add.at(total, which, mix(shingles))
-        held[which] = True
-        part = np.flatnonzero(held).astype("u8")
-        out.append(mix(total[held] + part * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level)))
-    return np.concatenate(out)
+def _packed(group: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pd.DataFrame:
+    """The columns as bytes, one row for each number in ``group``."""
+    order = np.argsort(group, kind="stable")
+    used, at = np.unique(group[order], return_index=True)
+    cuts = list(zip(at.tolist(), [*at[1:].tolist(), len(order)]))
+    columns = [c[order] for c in columns]
+    return pd.DataFrame({names[0]: used.astype("i8"), **{
+        name: [c[a:b].tobytes() for a, b in cuts] for name, c in zip(names[1:], columns, strict=True)}})
+
+
+def _held(part: pd.DataFrame, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(part[column]), kind)
+
+
+def _marks(sets: list[np.ndarray]) -> tuple[list[int], list[int]]:
+    """Two numbers that tell different sets apart."""
+    return tuple([int(f(s).sum(dtype="u8").view("i8")) for s in sets] for f in (lambda s: s, mix))
 
 
 def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -99,67 +99,122 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
         import pyarrow as pa
 
         for part, sets in _sets(batches, words):
-            marks = [(len(s), int(s.sum(dtype="u8").view("i8")), int(mix(s).sum(dtype="u8").view("i8"))) for s in sets]
-            n, one, two = zip(*marks, strict=True)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, pa.int64()) for c in (n, one, two))],
-                                             ["doc_id", "n_shingles", "mark1", "mark2"])
+            shingle, count = np.unique(np.concatenate(sets), return_counts=True)
+            often = count >= max(8, len(sets) * FREQUENT)
+            common = [shingle[often].tobytes(), count[often].astype("u8").tobytes()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([len(s) for s in sets]), *(pa.array(m) for m in _marks(sets)),
+                 *(pa.array([c] + [None] * (len(sets) - 1), pa.binary()) for c in common)],
+                ["doc_id", "n_shingles", "mark1", "mark2", "common", "counts"])
 
-    known = written(plain.mapInArrow(describe, "doc_id long, n_shingles long, mark1 long, mark2 long"), "sets")
+    known = written(plain.mapInArrow(
+        describe, "doc_id long, n_shingles long, mark1 long, mark2 long, common binary, counts binary"), "sets")
     equal = ["n_shingles", "mark1", "mark2"]
     firsts = known.where("n_shingles > 0 and doc_id is not null").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     firsts = written(firsts, "sets")
-    total = known.agg(F.sum("n_shingles")).first()[0] or 0
+    documents, total = (v or 0 for v in known.agg(F.count(F.lit(1)), F.sum("n_shingles")).first())
     buckets = max(spark.sparkContext.defaultParallelism * 8, total // 4_000_000)
 
-    def sign(batches: Iterator) -> Iterator:
+    def tally(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for part, sets in _sets(batches, words):
-            some = [(k, part_signatures(s, percent)) for k, s in
-                    zip(part.column("doc_id").to_pylist(), sets, strict=True) if len(s) and k is not None]
-            if not some:
-                continue
-            marks = np.concatenate([s for _, s in some])
-            ids = np.repeat(np.array([k for k, _ in some], "i8"), [len(s) for _, s in some])
-            bucket = (marks >> np.uint64(40)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            used, at = np.unique(bucket[order], return_index=True)
-            cuts = [*at.tolist(), len(order)]
-            marks, ids = marks[order], ids[order]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used.astype("i8")), *(pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-                                                for v in (marks, ids))], ["bucket", "marks", "ids"])
-
-    def agree(part: pd.DataFrame) -> pd.DataFrame:
-        marks, ids = (np.frombuffer(b"".join(part[c]), t) for c, t in (("marks", "u8"), ("ids", "i8")))
-        order = np.lexsort((ids, marks))
-        marks, ids = marks[order], ids[order]
-        new = np.concatenate([[True], marks[1:] != marks[:-1]])
-        first = ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        return pd.DataFrame({"a": first[first != ids], "b": ids[first != ids]}).drop_duplicates()
-
-    hung = plain.mapInArrow(sign, "bucket long, marks binary, ids binary").groupBy("bucket").applyInPandas(
-        agree, "a long, b long")
-    blocks = component_ids(hung)
-    # Only one document of each equal set goes on, and only where its block holds another.
-    inside = firsts.join(blocks, F.col("first") == F.col("node")).select("first", F.col("component").alias("block"))
-    sizes = inside.groupBy("block").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    inside = written(inside.join(sizes, "block").select("first", "block", "size"), "blocks")
-    few = inside.count()
-    chosen = plain.join(F.broadcast(inside) if few <= SMALL_TABLE else inside, F.col("doc_id") == F.col("first"))
-
-    def spell(batches: Iterator) -> Iterator:
+        for batch in batches:
+            shingle, count = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "i8") for c in ("common", "counts"))
+            yield pa.RecordBatch.from_arrays([pa.array(shingle), pa.array(count)], ["shingle", "n"])
+
+    # Sums leave out slices where a shingle is rare. Any fixed numbers give a valid order, and these come close.
+    frequent = known.where("common is not null").select("common", "counts").mapInArrow(
+        tally, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= max(8, documents * FREQUENT)).collect()
+    hot = np.array([r.shingle for r in frequent], "i8").view("u8")
+    hot_order = np.argsort(hot)
+    hot, hot_count = hot[hot_order], np.array([r.n for r in frequent], "u8")[hot_order] + np.uint64(documents)
+
+    def spread(batches: Iterator) -> Iterator:
+        """Every slice's different sets as (shingle, set, size), by shingle; frequent shingles with their count."""
         import pyarrow as pa
 
+        names = ["bucket", "shingles", "sets", "sizes", "holders"]
         for part, sets in _sets(batches, words):
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "block", "size")),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["doc_id", "block", "size", "shingles"])
+            sets = [s for s, k in zip(sets, part.column("doc_id").to_pylist()) if k is not None and len(s)]
+            marks, at = np.unique(np.array(_marks(sets)[0], "i8"), return_index=True)
+            if not len(marks):
+                continue
+            n = np.array([len(sets[i]) for i in at], "u4")
+            shingle, mark, size = np.concatenate([sets[i] for i in at]), np.repeat(marks, n), np.repeat(n, n)
+            place = np.minimum(np.searchsorted(hot, shingle), max(len(hot) - 1, 0))
+            often = hot[place] == shingle if len(hot) else np.zeros(len(shingle), bool)
+            bucket = (shingle >> np.uint64(40)) % np.uint64(buckets)
+            rare = _packed(bucket[~often], [shingle[~often], mark[~often], size[~often]], names[:4]).assign(holders=b"")
+            rest = _packed(mark[often].view("u8") % np.uint64(buckets),
+                           [shingle[often], mark[often], size[often], hot_count[place[often]] if len(hot) else mark[often]],
+                           names)
+            for rows in (rare, rest):
+                yield pa.RecordBatch.from_pandas(rows, pa.schema(
+                    [(names[0], pa.int64()), *((c, pa.binary()) for c in names[1:])]), preserve_index=False)
+
+    packed = "shingles binary, sets binary, sizes binary, holders binary"
+
+    def count_holders(part: pd.DataFrame) -> pd.DataFrame:
+        """Shingles that several sets hold, with the number of those, dealt by set."""
+        counted = part["holders"].str.len() > 0
+        shingle, mark, size = (_held(part[~counted], c, t) for c, t in (("shingles", "u8"), ("sets", "i8"), ("sizes", "u4")))
+        order = np.lexsort((mark, shingle))
+        shingle, mark, size = shingle[order], mark[order], size[order]
+        new = np.ones(len(shingle), bool)
+        new[1:] = (shingle[1:] != shingle[:-1]) | (mark[1:] != mark[:-1])
+        shingle, mark, size = shingle[new], mark[new], size[new]
+        _, at, holders = np.unique(shingle, return_inverse=True, return_counts=True)
+        holders = holders[at].astype("u8") if len(at) else np.zeros(0, "u8")
+        several = holders > 1
+        rest = part[counted]
+        shingle, mark, size, holders = (np.concatenate([a[several], _held(rest, c, t)]) for a, c, t in (
+            (shingle, "shingles", "u8"), (mark, "sets", "i8"), (size, "sizes", "u4"), (holders, "holders", "u8")))
+        return _packed(mark.view("u8") % np.uint64(buckets), [shingle, mark, size, holders],
+                       ["bucket", "shingles", "sets", "sizes", "holders"])
+
+    def first_shingles(part: pd.DataFrame) -> pd.DataFrame:
+        """Sets that begin with a shared shingle, as their shared shingles in order; and how many can lead to a link."""
+        shingle, mark, size, holders = (_held(part, c, t) for c, t in (
+            ("shingles", "u8"), ("sets", "i8"), ("sizes", "u4"), ("holders", "u8")))
+        order = np.lexsort((shingle, holders, mark))
+        shingle, mark, size = shingle[order], mark[order], size[order].astype("i8")
+        new = np.ones(len(shingle), bool)
+        new[1:] = (shingle[1:] != shingle[:-1]) | (mark[1:] != mark[:-1])
+        shingle, mark, size = shingle[new], mark[new], size[new]
+        marks, at, shared = np.unique(mark, return_index=True, return_counts=True)
+        n = size[at]
+        # Of n shingles at least percent % are shared, so one of the first n - that + 1 is; n - shared are its own.
+        leads = n + percent * n // -100 + 1 - (n - shared)
+        some = np.flatnonzero(leads > 0)
+        return pd.DataFrame({
+            "mark1": marks[some], "n_shingles": n[some], "leads": leads[some],
+            "shingles": [shingle[at[i]:at[i] + shared[i]].tobytes() for i in some]})
+
+    near = plain.mapInArrow(spread, "bucket long, " + packed).groupBy("bucket").applyInPandas(
+        count_holders, "bucket long, " + packed).groupBy("bucket").applyInPandas(
+        first_shingles, "mark1 long, n_shingles long, leads long, shingles binary")
+    near = written(near.join(firsts.drop("mark2"), ["mark1", "n_shingles"]), "sets")
+
+    def lead(batches: Iterator) -> Iterator:
+        import pyarrow as pa
 
-    spelt = chosen.select("doc_id", "text", "block", "size").mapInArrow(
-        spell, "doc_id long, block long, size long, shingles binary")
+        for batch in batches:
+            leads = batch.column("leads").to_numpy()
+            shingles = [np.frombuffer(s, "i8", k) for s, k in zip(batch.column("shingles").to_pylist(), leads.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("first").to_numpy(), leads)),
+                                              pa.array(np.concatenate(shingles))], ["a", "b"])
+
+    blocks = component_ids(near.select("first", "leads", "shingles").mapInArrow(lead, "a long, b long"))
+    # Only documents whose block holds another go on.
+    inside = near.join(blocks, F.col("first") == F.col("node")).select(
+        "first", "n_shingles", "shingles", F.col("component").alias("block"))
+    sizes = near.select("first").join(blocks, F.col("first") == F.col("node")).groupBy(
+        F.col("component").alias("block")).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    spelt = written(inside.join(sizes, "block"), "blocks")
+    few = spelt.count()
     tiles = F.ceil(F.col("size") / TILE).cast("int")
-    spelt = spelt.withColumn("own", F.pmod(F.xxhash64("doc_id"), tiles).cast("int")).withColumn(
+    spelt = spelt.withColumn("own", F.pmod(F.xxhash64("first"), tiles).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     # Small blocks share a task; each tile of a large one has its own.
     shared = max(spark.sparkContext.defaultParallelism * 4, few // TILE)
@@ -169,8 +224,8 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, block in part.groupby("block"):
-            ids, sets = block["doc_id"].to_numpy(), [np.frombuffer(s, "u8") for s in block["shingles"]]
-            n = np.array([len(s) for s in sets])
+            ids, sets = block["first"].to_numpy(), [np.frombuffer(s, "u8") for s in block["shingles"]]
+            n = block["n_shingles"].to_numpy()
             low, high = block["low"].iloc[0], block["high"].iloc[0]
             left = np.flatnonzero(block["own"] == low)
             right = left if low == high else np.flatnonzero(block["own"] == high)

@@ -113,7 +113,7 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     firsts = known.where("n_shingles > 0 and doc_id is not null").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     firsts = written(firsts, "sets")
     documents, total = (v or 0 for v in known.agg(F.count(F.lit(1)), F.sum("n_shingles")).first())
-    buckets = max(spark.sparkContext.defaultParallelism * 8, total // 4_000_000)
+    buckets = max(spark.sparkContext.defaultParallelism * 8, total // 750_000)
 
     def tally(batches: Iterator) -> Iterator:
         import pyarrow as pa

@@ -14,12 +14,12 @@ from pathlib import Path
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from nftlake.plans import analytics, jobs
+from nftlake.plans import analytics, daily_ingestion, jobs
 from nftlake.session import build_session
 from nftlake.streaming import ingest as ingest_streams
 from nftlake.streaming import market as market_streams
 
-MODULES = (jobs, analytics, market_streams, ingest_streams)
+MODULES = (jobs, analytics, daily_ingestion, market_streams, ingest_streams)
 
 
 def find_job(name: str):

@@ -45,12 +45,10 @@ def collection_holder_counts(transfers: DataFrame) -> DataFrame:
     )
 
 
-def token_events(transfers: DataFrame, need_addresses: bool = False) -> DataFrame:
+def token_events(transfers: DataFrame) -> DataFrame:
     """Distinct events of each token with a block time, in chain order (one row per tx and log index)."""
     t = transfers.where(F.col("nft_address").isNotNull() & F.col("token_id").isNotNull()
                         & F.col("block_timestamp").isNotNull())
-    if need_addresses:
-        t = t.where(F.col("from_address").isNotNull() & F.col("to_address").isNotNull())
     t = t.select(*TOKEN, "transaction_hash", *CHAIN, "from_address", "to_address", to_wei("value").alias("wei"))
     one = t.groupBy(*TOKEN, "transaction_hash", F.col("log_index").alias("li")).agg(
         F.min(F.struct(*CHAIN, "from_address", "to_address", "wei")).alias("e"))
@@ -94,9 +92,15 @@ def token_flip_profits(transfers: DataFrame) -> DataFrame:
 
 
 def wash_trade_cycles(transfers: DataFrame, max_hops: int = 3, within_days: int = 30) -> DataFrame:
-    """Runs of 2..max_hops consecutive transfers of a token that return it to the first sender."""
-    e = token_events(transfers, need_addresses=True)
-    ahead = following(e, TOKEN, _chain_order(), ["to_address", "block_timestamp"], max_hops - 1)
+    """Runs of 2..max_hops consecutive transfers of a token that return it to the first sender.
+
+    Rows equal in transaction, addresses and chain order count once; others of one transaction are steps of a run.
+    """
+    e = transfers.where(" and ".join(f"{c} is not null" for c in (
+        *TOKEN, "block_timestamp", "from_address", "to_address"))).select(
+        *TOKEN, *CHAIN, "transaction_hash", "from_address", "to_address").distinct()
+    order = [*_chain_order(), F.col("from_address").asc(), F.col("to_address").asc()]
+    ahead = following(e, TOKEN, order, ["to_address", "block_timestamp"], max_hops - 1)
     cols = [*TOKEN, "from_address", "block_timestamp"]
     for k in range(1, max_hops):
         cols += [F.col(f"next{k}_to_address").alias(f"to_{k}"), F.col(f"next{k}_block_timestamp").alias(f"ts_{k}")]

@@ -130,17 +130,16 @@ def parse_tokens_lenient(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_token_documents(raw: DataFrame) -> DataFrame:
     """Every raw row with a ``reason``: 'invalid_json', 'duplicate' or NULL for the kept row.
 
-    A row is a duplicate when another row of the same token key comes before
-    it in (insert_date, json_data) order; exactly one of identical copies is
-    kept.
+    Only valid rows are compared: a row is a duplicate when another valid row
+    of the same token key comes before it in (insert_date, json_data) order;
+    exactly one of identical copies is kept.
     """
-    d = raw.select(*RAW_COLUMNS)
-    order = Window.partitionBy(*TOKEN_KEY).orderBy("insert_date", "json_data")
+    d = raw.select(*RAW_COLUMNS).withColumn("valid", J.json_is_valid_object("json_data"))
+    order = Window.partitionBy(*TOKEN_KEY, "valid").orderBy("insert_date", "json_data")
     return d.withColumn(
         "reason",
-        F.when(~J.json_is_valid_object("json_data"), F.lit("invalid_json"))
-        .when(F.row_number().over(order) > 1, F.lit("duplicate")),
-    )
+        F.when(~F.col("valid"), F.lit("invalid_json")).when(F.row_number().over(order) > 1, F.lit("duplicate")),
+    ).drop("valid")
 
 
 _METADATA_TEXT = ("name", "description", "animation_url", "external_link", "image")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nftlake.operators import catalog, graph, holdings, learn, market, pricing, reports, trades, traders, trends
+from nftlake.operators import affinity, catalog, graph, history, holdings, learn, market, price_index, pricing
+from nftlake.operators import reports, trades, traders, trends
 from nftlake.operators import tokens as tok
 from nftlake.operators import valuation
-from nftlake.sources.tables import read_token_raw, read_trade_raw, read_transfers
+from nftlake.sources.tables import read_crawl_progress, read_token_raw, read_trade_raw, read_transfers
 
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,3 +314,39 @@ def collection_floor_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wallet_portfolio_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens held per wallet, valued at each collection's last paid price."""
     return market.wallet_portfolio_value(read_transfers(spark, tables_dir))
+
+
+def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly market price index from tokens sold more than once."""
+    return price_index.repeat_sales_price_index(read_transfers(spark, tables_dir))
+
+
+def collection_buyer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five collections whose buyers overlap most with each collection's."""
+    return affinity.collection_buyer_overlap(read_transfers(spark, tables_dir), 5)
+
+
+def collection_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five collections for each buyer that it has not bought yet."""
+    return affinity.recommend_collections(read_transfers(spark, tables_dir), 5)
+
+
+def buyer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new buyers buy again in later months."""
+    return history.buyer_cohort_retention(read_transfers(spark, tables_dir))
+
+
+def token_metadata_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that changed between consecutive documents of a token."""
+    return history.token_metadata_changes(read_token_raw(spark, tables_dir))
+
+
+def copycat_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collections named like one that was minted earlier."""
+    return history.copycat_collections(read_token_raw(spark, tables_dir))
+
+
+def crawl_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored items of each collection compared with the totals that the API reported."""
+    return history.crawl_completeness(read_crawl_progress(spark, tables_dir), read_token_raw(spark, tables_dir),
+                                      read_transfers(spark, tables_dir), read_trade_raw(spark, tables_dir))

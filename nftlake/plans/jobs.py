@@ -10,7 +10,6 @@ rerunning over the same input adds nothing.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import uuid
 from collections.abc import Callable
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nftlake.functions.time import utc_month_label
 from nftlake.functions.wei import to_wei
-from nftlake.operators import catalog, ingest, pricing, ranking, tokens as tok, traders, trends, valuation
+from nftlake.operators import catalog, history, ingest, pricing, ranking, tokens as tok, traders, trends, valuation
 from nftlake.sources import files, locations, sinks
 from nftlake.sources.schemas import TRANSFER_COLUMNS
 from nftlake.sources.tables import (
@@ -29,18 +28,13 @@ from nftlake.sources.tables import (
     read_collection_list,
     read_crawl_progress,
     read_token_raw,
+    read_trade_raw,
     read_transfers,
 )
 
 log = logging.getLogger(__name__)
 
 
-def _source_tag(tables_dir: str) -> str:
-    """A short name for a table folder, the same from every working directory."""
-    place = locations.local_path(tables_dir) or tables_dir.rstrip("/")
-    return hashlib.sha1(place.encode()).hexdigest()[:12]
-
-
 def _store(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replaces the result table and returns it read back with the schema just written."""
     path = locations.result_path(spark, table)
@@ -182,7 +176,7 @@ def load_tokens_strict(spark: SparkSession, tables_dir: str, batch_size: int = 5
 def load_tokens_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII-cleaned tokens, one per key, appended only when new; bad rows quarantined."""
     accepted, quarantined = tok.parse_tokens_lenient(read_token_raw(spark, tables_dir))
-    tag = _source_tag(tables_dir)
+    tag = locations.source_tag(tables_dir)
     target = locations.result_path(spark, f"parsed_tokens/{tag}")
     qpath = locations.result_path(spark, f"parsed_tokens_quarantine/{tag}")
     sinks.write_overwrite(quarantined, qpath)
@@ -202,9 +196,9 @@ def load_tokens_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_token_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels every raw token row; rejected rows are appended with payload, reason and the id of the run."""
     labelled = tok.quarantine_token_documents(read_token_raw(spark, tables_dir))
-    stored = _store(spark, labelled, f"token_document_review/{_source_tag(tables_dir)}")
+    stored = _store(spark, labelled, f"token_document_review/{locations.source_tag(tables_dir)}")
     rejected = stored.where(F.col("reason").isNotNull()).withColumn("run_id", F.lit(uuid.uuid4().hex))
-    sinks.write_append(rejected, locations.result_path(spark, f"token_quarantine/{_source_tag(tables_dir)}"))
+    sinks.write_append(rejected, locations.result_path(spark, f"token_quarantine/{locations.source_tag(tables_dir)}"))
     return stored
 
 
@@ -242,7 +236,7 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_transfers(spark, tables_dir).where(F.col("to_address").isNotNull())
     report = t.groupBy(F.col("to_address").alias("buyer_address")).agg(
         F.try_sum(to_wei("value")).cast("decimal(38,0)").alias("total_value"))
-    path = locations.result_path(spark, f"buyer_volume_csv/{_source_tag(tables_dir)}")
+    path = locations.result_path(spark, f"buyer_volume_csv/{locations.source_tag(tables_dir)}")
     files.write_report_csv(report, path, ["Buyer Address", "Total Value"])
     back = files.read_report_csv(spark, path, "`Buyer Address` string, `Total Value` decimal(38,0)")
     return back.toDF("buyer_address", "total_value")
@@ -263,6 +257,12 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_archived_pages(spark, path)
 
 
+def market_event_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transfer event once with its kind and, for sales, marketplace and price; replaces the ledger table."""
+    ledger = history.market_event_ledger(read_transfers(spark, tables_dir), read_trade_raw(spark, tables_dir))
+    return _store(spark, ledger, "market_event_ledger")
+
+
 def load_collection_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collection-list lines to unfinished crawl progress rows; unreadable lines quarantined."""
     # 2023-03-01 00:00:00 UTC, the crawl's start.

@@ -8,6 +8,7 @@ folder beside the results used. Both must be shared storage on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -49,3 +50,9 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def source_tag(tables_dir: str) -> str:
+    """A short name for a table folder, the same from every working directory."""
+    place = local_path(tables_dir) or tables_dir.rstrip("/")
+    return hashlib.sha1(place.encode()).hexdigest()[:12]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nftlake.operators import ingest as op
 from nftlake.sources import locations
+from nftlake.sources.sinks import write_overwrite
 from nftlake.sources.schemas import API_PAGES, TOKEN_RAW, TRADE_RAW, TRANSFERS
 from nftlake.sources.tables import read_crawl_progress, read_table
 from nftlake.streaming.common import exists, read_stream, write_batch
@@ -58,23 +59,29 @@ def ingest_pages(
 
 
 def _ingest_run(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    root = locations.fresh_folder(locations.result_path(spark, f"ingest_{feed}"), "run")
-    ckpt = locations.fresh_folder(f"{locations.checkpoint_root(spark)}/ingest_{feed}", "run")
-    return ingest_pages(spark, tables_dir, feed, f"{root}/rows", ckpt, f"{root}/quarantine", f"{root}/progress")
+    """Continues the feed's ingestion from this source and writes the crawl progress that its pages lead to.
+
+    The stream's checkpoint lies beside its rows, so that neither can be lost or replaced without the other.
+    """
+    root = locations.result_path(spark, f"ingest_{feed}/{locations.source_tag(tables_dir)}")
+    rows = ingest_pages(spark, tables_dir, feed, f"{root}/rows", f"{root}/checkpoint", f"{root}/quarantine",
+                        f"{root}/progress")
+    write_overwrite(progress_after(spark, tables_dir, f"{root}/progress"), f"{root}/crawl_progress")
+    return rows
 
 
 def ingest_token_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingests landed token pages into a new run folder; returns the raw token rows added."""
+    """Ingests token pages that landed since the last call; returns all raw token rows added so far."""
     return _ingest_run(spark, tables_dir, "tokens")
 
 
 def ingest_transfer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingests landed transfer pages into a new run folder; returns the transfer events added."""
+    """Ingests transfer pages that landed since the last call; returns all transfer events added so far."""
     return _ingest_run(spark, tables_dir, "transfers")
 
 
 def ingest_trade_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingests landed trade pages into a new run folder; returns the sale-token rows added."""
+    """Ingests trade pages that landed since the last call; returns all sale-token rows added so far."""
     return _ingest_run(spark, tables_dir, "trades")
 
 

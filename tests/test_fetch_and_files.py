@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nftlake.operators.fetch import fetch_pages
 from nftlake.plans import jobs
+from nftlake.sources import locations
 from nftlake.sources import files
 from nftlake.sources.tables import read_api_pages, read_token_raw, read_transfers
 
@@ -109,6 +110,6 @@ def test_report_csv_keeps_every_character_of_a_name(spark, tmp_path):
 
 
 def test_remote_table_folders_have_one_name_from_every_working_directory(tmp_path, monkeypatch):
-    here = jobs._source_tag("hdfs://store/tables"), jobs._source_tag("/data/tables")
+    here = locations.source_tag("hdfs://store/tables"), locations.source_tag("/data/tables")
     monkeypatch.chdir(tmp_path)
-    assert here == (jobs._source_tag("hdfs://store/tables/"), jobs._source_tag("file:///data/tables"))
+    assert here == (locations.source_tag("hdfs://store/tables/"), locations.source_tag("file:///data/tables"))

@@ -185,3 +185,10 @@ def test_seed_list_files_and_completion_flags(spark):
     assert done == {"a": (True, False), "b": (False, False), "c": (False, False)}
     marked = ingest.mark_in_progress(p, p.where("nft_address = 'b'"), False).collect()
     assert {r["nft_address"]: r["in_progress"] for r in marked} == {"a": True, "b": False, "c": True}
+
+
+def test_a_broken_document_never_makes_a_valid_one_a_duplicate(spark):
+    early, late = token_doc()[:40], token_doc()
+    raw = token_raw(spark, [("0xc1", "0xc1", "1", ts(0), early), ("0xc1", "0xc1", "1", ts(1), late), ("0xc1", "0xc1", "1", ts(1), late)])
+    found = [(r.reason or "") for r in tok.quarantine_token_documents(raw).collect()]
+    assert sorted(found) == ["", "duplicate", "invalid_json"]

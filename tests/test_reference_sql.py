@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from nftlake.plans import analytics, jobs
+from nftlake.plans import analytics, daily_ingestion, jobs
 from nftlake.plans.reference_sql import statements
 from nftlake.streaming import ingest as ingest_streams
 from nftlake.streaming import market as market_streams
 from tests.compare import duck, same_rows
 
-MODULES = [jobs, analytics, market_streams, ingest_streams]
+MODULES = [daily_ingestion, jobs, analytics, market_streams, ingest_streams]
 
 
 def query(name):

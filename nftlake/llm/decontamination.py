@@ -171,13 +171,30 @@ def _find_block(docs, block, weights, space, cosine, reworded, copied) -> DataFr
                 ends = np.minimum(starts + WINDOW, bounds[doc + 1])
                 likely = known[ends] - known[starts] >= 0.15 * (total[ends] - total[starts])
                 starts, ends, doc = starts[likely], ends[likely], doc[likely]
+                # Windows overlap, so each stretch of STEP words is projected once and windows add up their stretches.
+                first = -(-np.diff(bounds) // STEP)
+                first = np.concatenate([[0], np.cumsum(first)])
+                opening = first[doc] + (starts - bounds[doc]) // STEP
+                last = np.minimum(opening + WINDOW // STEP, first[doc + 1])
                 spans: dict[tuple[int, int], list] = {}
                 for at in range(0, len(starts), 2_000):
                     s, e = starts[at:at + 2_000], ends[at:at + 2_000]
-                    place = np.minimum(s[:, None] + np.arange(WINDOW), len(feature) - 1)
-                    f = feature[place]
-                    w = weights[f] * ((number[f] >= 0) & (s[:, None] + np.arange(WINDOW) < e[:, None]))
-                    z = np.stack([np.einsum("i,ij->j", a, rows[b]) for a, b in zip(w, number[f], strict=True)])
+                    a, b = opening[at:at + 2_000], last[at:at + 2_000]
+                    stretch = np.unique(np.minimum(a[:, None] + np.arange(WINDOW // STEP), b[:, None] - 1))
+                    of = np.searchsorted(first, stretch, "right") - 1
+                    place = (bounds[of] + (stretch - first[of]) * STEP)[:, None] + np.arange(STEP)
+                    inside = place < bounds[of + 1][:, None]
+                    f = feature[np.minimum(place, len(feature) - 1)]
+                    inside &= number[f] >= 0
+                    flat = np.zeros((len(stretch) + 1, rows.shape[1]), "f4")
+                    held, column = np.nonzero(inside)
+                    begin = np.flatnonzero(np.diff(held, prepend=-1))
+                    if len(held):
+                        f = f[held, column]
+                        flat[held[begin]] = np.add.reduceat(weights[f][:, None] * rows[number[f]], begin)
+                    z = np.zeros((len(s), rows.shape[1]), "f4")
+                    for k in range(WINDOW // STEP):
+                        z += flat[np.where(a + k < b, np.searchsorted(stretch, a + k), len(stretch))]
                     z /= np.maximum(np.linalg.norm(z, axis=1), 1e-9)[:, None]
                     near = z @ latent.T
                     for i, j in zip(*np.nonzero(near >= cosine), strict=True):

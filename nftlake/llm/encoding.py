@@ -3,7 +3,8 @@
 A byte-level BPE tokenizer never merges across the border between a
 non-space character and the space after it, so a text is encoded as the
 sequence of its space-led words. A word is encoded once per worker and then
-looked up; texts with runs of white space go to the tokenizer whole.
+looked up; texts with runs of white space or special tokens go to the
+tokenizer whole.
 """
 
 from __future__ import annotations
@@ -21,14 +22,15 @@ _MEMORY = 1_500_000
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, as ``tokenizers`` does without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as ``tokenizers`` does without adding special tokens."""
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Strings of special tokens get their own ids wherever they stand, so their texts are encoded whole.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.newline = self.ids("\n")
         self.known: dict[str, bytes] = {"": b""}
 
@@ -58,7 +60,7 @@ class TextEncoder:
         """The ids of each text as bytes; NULL counts as empty."""
         if len(self.known) > _MEMORY:
             self.known = {"": b""}
-        words = [[] if not t else None if _RUN(t) else t.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+        words = [[] if not t else None if _RUN(t) or any(s in t for s in self.special) else t.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
                  for t in texts]
         new = set(chain.from_iterable(w for w in words if w)).difference(self.known)
         if new:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from nftlake.llm import archives, components, decontamination, embeddings, jaccard, language, lines, packing, quality
 from nftlake.llm import substrings, token_files
@@ -37,7 +38,9 @@ def nothing(spark):
 def test_encoder_equals_the_tokenizer():
     enc = TextEncoder(default_tokenizer())
     texts = ["", " ", "a  b", "a \n b", "\n\nx", "a\tb c\t", "can't stop", "x\0y", "a\r\nb", "é 漢字 b　 c", made_up(5, 50)]
-    want = [enc.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    texts += [f"before {s} after{s}" for s in enc.special]
+    plain = Tokenizer.from_file(default_tokenizer())
+    want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(x, "<u4").tolist() for x in enc.encode(texts)] == want
 
 

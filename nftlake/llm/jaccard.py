@@ -7,8 +7,8 @@ Blocks come from the rarest shingles. All shingles are put in one order, by
 the number of sets that hold them. Sets similar enough to link then share one
 of the first few of each, their number following from the set's size. Most
 documents begin with more shingles of their own than that and drop out. The
-others are hung onto the shingles they begin with, and the connected groups
-are the blocks.
+others are hung together where they begin with the same shingle, and the
+connected groups are the blocks.
 
 Inside a block, shared shingles become a 0/1 matrix whose product with its
 transpose is accumulated over column blocks. Pairs whose overlap is too
@@ -113,7 +113,7 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     firsts = known.where("n_shingles > 0 and doc_id is not null").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     firsts = written(firsts, "sets")
     documents, total = (v or 0 for v in known.agg(F.count(F.lit(1)), F.sum("n_shingles")).first())
-    buckets = max(spark.sparkContext.defaultParallelism * 8, total // 750_000)
+    buckets = max(spark.sparkContext.defaultParallelism * 8, total // 1_000_000)
 
     def tally(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -205,7 +205,10 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, percent: int = 80)
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("first").to_numpy(), leads)),
                                               pa.array(np.concatenate(shingles))], ["a", "b"])
 
-    blocks = component_ids(near.select("first", "leads", "shingles").mapInArrow(lead, "a long, b long"))
+    # Sets that begin with the same shingle are hung onto the least of them.
+    leads = written(near.select("first", "leads", "shingles").mapInArrow(lead, "a long, b long"), "leads")
+    least = leads.groupBy("b").agg(F.min("a").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = component_ids(leads.join(least, "b").select("a", F.col("least").alias("b")))
     # Only documents whose block holds another go on.
     inside = near.join(blocks, F.col("first") == F.col("node")).select(
         "first", "n_shingles", "shingles", F.col("component").alias("block"))

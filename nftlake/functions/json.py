@@ -85,7 +85,12 @@ def with_document(df: DataFrame, fields: Sequence[str], text: str = "json_data",
 
 def with_item(df: DataFrame, fields: Sequence[str], value: str, name: str = "item") -> DataFrame:
     """Like ``with_document`` for a column of values that ``field`` or ``elements`` returned."""
-    return df.select(*df.columns, F.explode(F.array(_parsed(F.col(value), fields))).alias(name))
+    return df.select(*df.columns, F.explode(F.array(item(F.col(value), fields))).alias(name))
+
+
+def item(value: Column, fields: Sequence[str]) -> Column:
+    """The named fields of a value that ``field`` or ``elements`` returned, for use within one expression."""
+    return _parsed(value, fields)
 
 
 def is_object(doc: Column | str) -> Column:

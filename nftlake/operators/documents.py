@@ -36,3 +36,25 @@ def least_document(df: DataFrame, keys: list[str], columns: list[str], ties: tup
     rows = found.where(agree).select(*keys, F.col("low").alias("row")).unionByName(
         apart.select(*keys, F.col("least.row").alias("row")))
     return rows.select(*keys, *[F.col(f"row.{c}").alias(c) for c in columns])
+
+
+def earliest_document(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """insert_date and ``columns`` of each key's row with the earliest insert_date, then the least json_data.
+
+    A NULL date is the earliest. The short columns are shuffled and written
+    once; documents are compared, and shuffled, only for keys whose earliest
+    rows differ in ``columns``.
+    """
+    checkpoint_root(df.sparkSession)
+    backwards = F.coalesce(-F.unix_micros("insert_date"), F.lit(2**63 - 1))
+    found = df.groupBy(*keys).agg(
+        F.min(F.struct("insert_date", F.struct(*columns).alias("row"))).alias("low"),
+        F.max(F.struct(backwards.alias("age"), F.struct(*columns).alias("row"))).alias("high")).checkpoint()
+    agree = F.col("low.row").eqNullSafe(F.col("high.row"))
+    apart = found.where(~agree)
+    rows = found.where(agree).select(*keys, "low.insert_date", "low.row")
+    if not apart.isEmpty():
+        least = rows_of(df, apart, keys).groupBy(*keys).agg(
+            F.min(F.struct("insert_date", "json_data", F.struct(*columns).alias("row"))).alias("least"))
+        rows = rows.unionByName(least.select(*keys, "least.insert_date", "least.row"))
+    return rows.select(*keys, "insert_date", *[F.col(f"row.{c}").alias(c) for c in columns])

@@ -3,8 +3,8 @@
 ``canonical_tokens`` is the token set most analytics use: one row per
 (nft_address, token_address, token_id) among documents that are valid JSON
 objects, keeping the earliest fetch and, among fetches at the same time, the
-smallest document text. It is one aggregation keyed on the token, with a
-map-side partial step, so re-fetched tokens never meet in a single task.
+smallest document text. Only the fields that it returns are shuffled, with a
+map-side partial step; documents stay where they are read.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nftlake.functions import json as J
 from nftlake.functions.text import ascii_only
+from nftlake.operators.documents import earliest_document
 from nftlake.sources.schemas import TOKEN_FIELDS
 
 TOKEN_KEY = ["nft_address", "token_address", "token_id"]
@@ -39,15 +40,11 @@ def canonical_tokens(raw: DataFrame) -> DataFrame:
     """One row per token key, earliest fetch first, with the common string fields.
 
     Fields are JSON strings; a missing key, a JSON null or a non-string value
-    gives NULL. Each document is parsed once, before the shuffle; the
-    fields travel with the winning fetch.
+    gives NULL. Each document is parsed once, before the shuffle.
     """
     d = valid_token_objects(raw, COMMON_FIELDS)
     fields = [J.json_string(F.col("doc"), f).alias(f) for f in COMMON_FIELDS]
-    d = d.select(*TOKEN_KEY, "insert_date", "json_data", *fields)
-    winners = d.groupBy(*TOKEN_KEY).agg(F.min(F.struct("insert_date", "json_data", *COMMON_FIELDS)).alias("w"))
-    return winners.select(
-        *TOKEN_KEY, *[F.col("w." + c).alias(c) for c in ("insert_date", "json_data", *COMMON_FIELDS)])
+    return earliest_document(d.select(*TOKEN_KEY, "insert_date", "json_data", *fields), TOKEN_KEY, list(COMMON_FIELDS))
 
 
 def parse_tokens_strict(raw: DataFrame) -> DataFrame:
@@ -168,12 +165,23 @@ def token_metadata(raw: DataFrame) -> DataFrame:
     )
 
 
-def token_trait_pairs(tokens: DataFrame) -> DataFrame:
-    """Distinct (trait_type, value) pairs of each canonical token, values as text."""
-    d = J.with_document(tokens.select(*TOKEN_KEY, "json_data"), ["normalized_metadata"])
-    attrs = _with_metadata(d, ["attributes"]).select(*TOKEN_KEY, F.explode(_attribute_maps()).alias("a"))
-    pairs = attrs.select(*TOKEN_KEY, F.col("a")["trait_type"].alias("trait_type"), F.col("a")["value"].alias("value"))
-    return pairs.where(F.col("trait_type").isNotNull() & F.col("value").isNotNull()).distinct()
+def token_traits(raw: DataFrame) -> DataFrame:
+    """token_address, token_id and ``traits``, the distinct (trait_type, value) pairs of each token.
+
+    A token stored under several spellings of its nft_address is one token,
+    described by its earliest document. Trait types are JSON strings; values
+    are taken as text. Tokens without traits have an empty list.
+    """
+    d = _with_metadata(valid_token_objects(raw, ["normalized_metadata"]), ["attributes"])
+    parsed = F.transform(J.elements(J.field("meta", "attributes")), lambda e: J.item(e, ["trait_type", "value"]))
+    pairs = F.transform(parsed, lambda a: F.struct(J.json_string(a, "trait_type").alias("trait_type"),
+                                                   J.json_text_or_null(a, "value").alias("value")))
+    whole = F.filter(pairs, lambda p: p["trait_type"].isNotNull() & p["value"].isNotNull())
+    # Sorted, so that documents with the same traits agree.
+    traits = F.coalesce(F.array_sort(F.array_distinct(whole)),
+                        F.array().cast("array<struct<trait_type:string,value:string>>"))
+    d = d.select("token_address", "token_id", "insert_date", "json_data", traits.alias("traits"))
+    return earliest_document(d, ["token_address", "token_id"], ["traits"]).drop("insert_date")
 
 
 def tokens_with_trait(raw: DataFrame, trait_type: str, value: str | None = None) -> DataFrame:

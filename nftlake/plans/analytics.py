@@ -268,12 +268,12 @@ def price_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trait_rarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rarity score and rank of each token from its trait frequencies."""
-    return market.trait_rarity_scores(_tokens(spark, tables_dir))
+    return market.trait_rarity_scores(read_token_raw(spark, tables_dir))
 
 
 def trait_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean paid wei per collection trait value against the collection's mean."""
-    return market.trait_price_premium(read_transfers(spark, tables_dir), _tokens(spark, tables_dir))
+    return market.trait_price_premium(read_transfers(spark, tables_dir), read_token_raw(spark, tables_dir))
 
 
 def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +298,7 @@ def wallet_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sale_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out sales scored by a price model trained on the rest."""
-    return learn.sale_price_model(read_trade_raw(spark, tables_dir), _tokens(spark, tables_dir))
+    return learn.sale_price_model(read_trade_raw(spark, tables_dir), read_token_raw(spark, tables_dir))
 
 
 def wallet_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

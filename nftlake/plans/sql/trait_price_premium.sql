@@ -1,21 +1,17 @@
 -- Mean paid wei per collection trait value against the collection's mean paid wei.
 WITH tokens AS (
-  SELECT nft_address, token_address, token_id, insert_date, json_data,
-    CASE WHEN json_type(json_data::JSON, '$.name') = 'VARCHAR' THEN json_extract_string(json_data, '$.name') END AS name,
-    CASE WHEN json_type(json_data::JSON, '$.symbol') = 'VARCHAR' THEN json_extract_string(json_data, '$.symbol') END AS symbol,
-    CASE WHEN json_type(json_data::JSON, '$.contract_type') = 'VARCHAR' THEN json_extract_string(json_data, '$.contract_type') END AS contract_type,
-    CASE WHEN json_type(json_data::JSON, '$.minter_address') = 'VARCHAR' THEN json_extract_string(json_data, '$.minter_address') END AS minter_address
+  SELECT token_address, token_id, json_data
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY nft_address, token_address, token_id ORDER BY insert_date, json_data) AS rn
+    SELECT *, row_number() OVER (PARTITION BY token_address, token_id ORDER BY insert_date, json_data) AS rn
     FROM (SELECT * FROM nft_token_raw WHERE json_valid(json_data))
     WHERE json_type(json_data::JSON) = 'OBJECT'
   ) WHERE rn = 1
 ), pairs AS (
-  SELECT DISTINCT nft_address, token_address, token_id, trait_type, value FROM (
-    SELECT nft_address, token_address, token_id,
-      CASE WHEN json_type(e, '$.trait_type') = 'VARCHAR' THEN json_extract_string(e, '$.trait_type') WHEN json_type(e, '$.trait_type') = 'NULL' OR json_type(e, '$.trait_type') IS NULL THEN NULL ELSE json_extract(e, '$.trait_type')::VARCHAR END AS trait_type,
+  SELECT DISTINCT token_address, token_id, trait_type, value FROM (
+    SELECT token_address, token_id,
+      CASE WHEN json_type(e, '$.trait_type') = 'VARCHAR' THEN json_extract_string(e, '$.trait_type') END AS trait_type,
       CASE WHEN json_type(e, '$.value') = 'VARCHAR' THEN json_extract_string(e, '$.value') WHEN json_type(e, '$.value') = 'NULL' OR json_type(e, '$.value') IS NULL THEN NULL ELSE json_extract(e, '$.value')::VARCHAR END AS value
-    FROM (SELECT nft_address, token_address, token_id, unnest(json_extract(json_data, '$.normalized_metadata.attributes[*]')) AS e
+    FROM (SELECT token_address, token_id, unnest(json_extract(json_data, '$.normalized_metadata.attributes[*]')) AS e
           FROM tokens WHERE json_type(json_data, '$.normalized_metadata.attributes') = 'ARRAY'))
   WHERE trait_type IS NOT NULL AND value IS NOT NULL
 ),

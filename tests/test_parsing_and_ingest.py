@@ -71,6 +71,23 @@ def test_canonical_tokens_keep_the_earliest_fetch(spark):
     assert reasons == ["None", "duplicate", "duplicate"]
 
 
+def test_canonical_tokens_fetched_at_the_same_time_take_the_smallest_document(spark):
+    first, last = sorted([token_doc(name="Aa", amount="7"), token_doc(name="Zz", amount="1")])
+    df = token_raw(spark, [("0xc1", "0xc1", "1", ts(0), last), ("0xc1", "0xc1", "1", ts(0), first),
+                           ("0xc1", "0xc1", "1", ts(1), token_doc(name="A")),
+                           ("0xc1", "0xc1", "2", ts(1), token_doc(name="Dated")),
+                           ("0xc1", "0xc1", "2", None, token_doc(name="Undated")),
+                           (None, "0xc1", "3", None, token_doc(name="B")), (None, "0xc1", "3", None, token_doc(name="A"))])
+    names = {r["token_id"]: r["name"] for r in tok.canonical_tokens(df).collect()}
+    assert names == {"1": json.loads(first)["name"], "2": "Undated", "3": "A"}
+
+
+def test_canonical_tokens_shuffle_no_documents(spark):
+    df = token_raw(spark, [("0xc1", "0xc1", "1", ts(0), token_doc())])
+    plan = tok.canonical_tokens(df)._jdf.queryExecution().toString()
+    assert "json_data" not in plan
+
+
 def test_attributes_and_trait_search(spark):
     attrs = [{"trait_type": "Background", "value": "gold", "display_type": None},
              {"trait_type": "Level", "value": 7}, {"trait_type": "Background", "value": "Gold"}]

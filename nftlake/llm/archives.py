@@ -72,7 +72,9 @@ def read_arc_files(files: DataFrame) -> DataFrame:
                 rows = []
                 for at, line, block in arc_records(content or b""):
                     header, gap, payload = block.partition(b"\r\n\r\n") if block[:5] == b"HTTP/" else (b"", b"", block)
-                    date = datetime.strptime(line[2].ljust(14, "0"), "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
+                    # Short dates leave out the smaller units: 2001 is the first second of that year.
+                    date = line[2] + "00000101000000"[len(line[2]):]
+                    date = datetime.strptime(date, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
                     rows.append((f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{at}')}", line[0], date, line[3],
                                  header + gap, payload, hashlib.sha256(payload).hexdigest()))
                     if len(rows) == 200:

@@ -56,7 +56,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, block_row
     smallest vec_id reachable) and kept (whether it is that one). Vectors
     that are NULL, empty, zero or hold NULL or non-finite components link
     with nothing; vectors of different lengths never link. Rows that repeat
-    a vec_id count as vectors of their own. Other columns are ignored.
+    a vec_id are vectors with links of their own, but share a component.
+    Other columns are ignored.
     """
     v = F.col("embedding").cast("array<double>")
     rows = vectors.select("vec_id", v.alias("embedding")).withColumn("usable", _usable(F.col("embedding")))
@@ -69,7 +70,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, block_row
         "vectors")
     blocks = max(8, -(-groups.count() // block_rows))
     own = F.pmod("key0", F.lit(blocks)).cast("int")
-    dealt = groups.select("key0", "first", "copies", "embedding", F.size("embedding").alias("dims"), own.alias("own"),
+    dealt = groups.select("key0", "key1", "first", "copies", "embedding", F.size("embedding").alias("dims"), own.alias("own"),
                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
@@ -92,15 +93,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, block_row
             label = merge_labels(label, a, b)
         some = found > 0
         first = part["first"].to_numpy()
-        return pd.DataFrame({"key0": part["key0"][some], "a": first[some], "b": first[label][some],
+        return pd.DataFrame({"key0": part["key0"][some], "key1": part["key1"][some], "a": first[some], "b": first[label][some],
                              "n": found[some]})
 
-    links = written(dealt.groupBy("dims", "low", "high").applyInPandas(compare, "key0 long, a long, b long, n long"),
-                    "links")
+    links = written(dealt.groupBy("dims", "low", "high").applyInPandas(
+        compare, "key0 long, key1 long, a long, b long, n long"), "links")
     components = component_ids(links.select("a", "b"))
-    counts = links.groupBy("a").agg(F.sum("n").alias("n"))
+    counts = links.groupBy("key0", "key1").agg(F.sum("n").alias("n"))
     known = groups.select("key0", "key1", "first", "copies").join(
-        counts, F.col("first") == F.col("a"), "left").join(components, F.col("first") == F.col("node"), "left").select(
+        counts, ["key0", "key1"], "left").join(components, F.col("first") == F.col("node"), "left").select(
         "key0", "key1", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"))
     return rows.select("vec_id", "key0", "key1").join(known, ["key0", "key1"], "left").select(

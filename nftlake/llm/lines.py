@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from nftlake.llm.storage import written
 
@@ -92,6 +93,17 @@ def common_lines(early: list, late: list) -> list[int]:
     return sorted(found)
 
 
+@F.pandas_udf(ArrayType(BooleanType()))
+def _marked_places(places: pd.Series) -> pd.Series:
+    """True at each of the given places, so that a line is looked up at once however many go."""
+    def mark(at: np.ndarray) -> np.ndarray:
+        marks = np.zeros(max(at) + 1, bool)
+        marks[at] = True
+        return marks
+
+    return places.map(mark)
+
+
 def remove_shared_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """``docs`` with text cut by what earlier documents (smaller doc_id) share, plus n_lines and n_removed.
 
@@ -135,15 +147,16 @@ def remove_shared_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
             yield pd.DataFrame({"doc_id": part["doc_id"], "mark": part["mark"], "gone": cut})
 
     cuts = both.mapInPandas(align, "doc_id long, mark long, gone array<int>")
-    cuts = written(cuts.select("doc_id", "mark", F.explode("gone").alias("at")).groupBy("doc_id", "mark").agg(
-        F.collect_set("at").alias("__gone")), "cuts").withColumnsRenamed({"doc_id": "__id", "mark": "__mark"})
+    cuts = cuts.select("doc_id", "mark", F.explode("gone").alias("at")).groupBy("doc_id", "mark").agg(
+        F.collect_set("at").alias("at"))
+    cuts = written(cuts.select(F.col("doc_id").alias("__id"), F.col("mark").alias("__mark"), F.size("at").alias("__n"),
+                               _marked_places("at").alias("__gone")), "cuts")
     few = cuts.count() <= SMALL_TABLE
     out = docs.drop("n_lines", "n_removed").join(
         F.broadcast(cuts) if few else cuts,
         (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__mark")), "left")
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("__gone", i))
+    kept = F.filter(lines, lambda x, i: ~F.coalesce(F.get("__gone", i), F.lit(False)))
     return out.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))).withColumn(
-        "n_removed", F.coalesce(F.size("__gone"), F.lit(0))).withColumn(
-        "n_removed", F.greatest("n_removed", F.lit(0))).withColumn(
+        "n_removed", F.coalesce("__n", F.lit(0))).withColumn(
         "text", F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).drop(
-        "__id", "__mark", "__gone")
+        "__id", "__mark", "__n", "__gone")

@@ -107,29 +107,32 @@ def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
     ``docs`` needs doc_id, text and source, a URL or a host name. NULL text
     counts as empty, and a document without a source is judged by its text
     alone. Without labels nothing is rejected. Repeated rows are judged each.
-    All columns are kept; names that start with two underscores are reserved.
+    Columns of the results' names are replaced and all others kept; names that
+    start with two underscores are reserved.
     """
+    docs = docs.drop(*[f"p_{k}" for k in KINDS], "rejected")
     models = fit_classifiers(docs, labels, size=size)
     source = F.regexp_replace(F.lower("source"), "^[a-z]+://", "")
     evidence = _text_evidence(docs, models, size).withColumn("__host", F.regexp_extract(source, "^([^/?#]+)", 1)) \
         .withColumn("__path", F.regexp_extract(source, "^[^/?#]+/([^/?#]+)", 1))
     scored = written(evidence, "evidence")
-    sums = [F.sum(f"__{k}").alias(k) for k in KINDS]
-    paths = scored.where("__host <> ''").groupBy("__host", "__path").agg(F.count(F.lit(1)).alias("n"), *sums)
-    hosts = paths.groupBy("__host").agg(F.sum("n").alias("n_host"), *[F.sum(k).alias(f"{k}_host") for k in KINDS])
+    sums = [F.sum(f"__{k}").alias(f"__{k}_path") for k in KINDS]
+    paths = scored.where("__host <> ''").groupBy("__host", "__path").agg(F.count(F.lit(1)).alias("__n_path"), *sums)
+    hosts = paths.groupBy("__host").agg(
+        F.sum("__n_path").alias("__n_host"), *[F.sum(f"__{k}_path").alias(f"__{k}_host") for k in KINDS])
     sites = written(paths.join(hosts, "__host"), "sites")
     whole = scored.agg(*[F.avg(f"__{k}") for k in KINDS]).first()
     few = sites.count() <= SMALL_TABLE
     judged = scored.join(F.broadcast(sites) if few else sites, ["__host", "__path"], "left")
     for kind, rate in zip(KINDS, whole, strict=True):
         base = F.lit(float(rate or 0.5))
-        host_strength = _strength(sites.select("__host", "n_host", f"{kind}_host").distinct(), base, "n_host",
-                                  f"{kind}_host")
-        path_strength = _strength(sites.where("__path <> ''"), F.col(f"{kind}_host") / F.col("n_host"), "n", kind)
+        on_path, on_host = f"__{kind}_path", f"__{kind}_host"
+        host_strength = _strength(sites.select("__host", "__n_host", on_host).distinct(), base, "__n_host", on_host)
+        path_strength = _strength(sites.where("__path <> ''"), F.col(on_host) / F.col("__n_host"), "__n_path", on_path)
         own = F.col(f"__{kind}")
-        at_host = (F.col(f"{kind}_host") - own + host_strength * base) / (F.col("n_host") - 1 + host_strength)
+        at_host = (F.col(on_host) - own + host_strength * base) / (F.col("__n_host") - 1 + host_strength)
         at_path = F.when(F.col("__path") == "", at_host).otherwise(
-            (F.col(kind) - own + path_strength * at_host) / (F.col("n") - 1 + path_strength))
+            (F.col(on_path) - own + path_strength * at_host) / (F.col("__n_path") - 1 + path_strength))
         prior = F.least(F.greatest(F.coalesce(at_path, base), F.lit(1e-6)), F.lit(1 - 1e-6))
         odds = _logit(own) + _logit(prior) - _logit(base)
         judged = judged.withColumn(f"p_{kind}", F.lit(0.0) if kind not in models else 1 / (1 + F.exp(-odds)))

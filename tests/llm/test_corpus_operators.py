@@ -153,6 +153,14 @@ def test_shared_lines_go_from_the_later_document(spark, nothing):
     assert lines.remove_shared_lines(nothing).count() == 0
 
 
+def test_a_long_shared_text_goes_as_a_whole(spark):
+    shared = [made_up(k, 6) for k in range(20_000)]
+    rows = [(1, "\n".join(shared), "s"), (2, "\n".join(["own line"] + shared + ["last line"]), "s")]
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed)
+           for r in lines.remove_shared_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (rows[0][1], 20_000, 0), 2: ("own line\nlast line", 20_002, 20_000)}
+
+
 def test_lines_that_stand_twice_in_the_first_document_are_aligned():
     assert lines.common_lines(list("abxab"), list("yabz")) == [1, 2]
     r = random.Random(51)
@@ -212,6 +220,14 @@ def test_vectors_equal_brute_force(spark):
     assert all(x.kept == (x.vec_id == x.component_id) for x in got)
 
 
+def test_vectors_that_share_an_id_have_links_of_their_own(spark):
+    rows = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.0, 1.0]), (6, [0.1, 1.0]), (7, [0.1, 1.1]), (8, [-1.0, 0.0])]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("key0", F.lit("clashing name"))
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in embeddings.near_duplicate_vectors(docs).collect())
+    assert got == [(1, 1, 1), (5, 1, 1), (5, 2, 1), (6, 2, 1), (7, 2, 1), (8, 0, 8)]
+    assert embeddings.near_duplicate_vectors(docs.limit(0)).count() == 0
+
+
 def test_archives_of_both_versions_become_warc(spark):
     page = b"<p>" + b"x" * 200
 
@@ -223,21 +239,27 @@ def test_archives_of_both_versions_become_warc(spark):
         return out
 
     http = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n"
-    rows = [("one", bytearray(arc(1, [("http://a/b c", "20010203040506", http + page), ("http://s", "20010203040507", b"")]))),
+    rows = [("one", bytearray(arc(1, [("http://a/b c", "20010203040506", http + page), ("http://s", "2001", b"")]))),
             ("two", bytearray(gzip.compress(arc(2, [("http://d", "20020203040506", http + page)])))), ("none", None)]
     files = archives.convert_arc_files(spark.createDataFrame(rows, "path string, content binary"))
     got = {x.url: x for x in archives.read_warc_files(files, payloads=True).collect()}
     assert {u: x.record_type for u, x in got.items()} == {"http://a/b c": "response", "http://s": "resource", "http://d": "revisit"}
     assert bytes(got["http://a/b c"].payload) == page and got["http://d"].refers_to == got["http://a/b c"].record_id
     assert got["http://d"].payload_bytes == len(page)
+    captures = archives.read_arc_files(spark.createDataFrame(rows, "path string, content binary"))
+    assert {x.url: x.date for x in captures.collect()}["http://s"] == "2001-01-01T00:00:00Z"
+    none = archives.convert_arc_files(spark.createDataFrame([], "path string, content binary"))
+    assert archives.read_warc_files(none).count() == 0
 
 
 def test_quality_learns_unfit_words_and_keeps_all_columns(spark):
     rows = [(i, made_up(i, 30) + (" vilewordx" if i % 3 == 0 else " !!! ###" * 20 if i % 3 == 1 else ""), f"site{i % 4}.org/p{i % 2}")
             for i in range(300)]
     docs = spark.createDataFrame([*rows, (999, None, None)], DOCS)
+    for name in ("n", "toxic", "low_quality", "n_host", "toxic_host"):
+        docs = docs.withColumn(name, F.lit("clashing name"))
     labels = spark.createDataFrame([(i, int(i % 3 != 1), int(i % 3 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
-    got = quality.judge_documents(docs, labels)
+    got = quality.judge_documents(docs.withColumn("rejected", F.lit(None)).withColumn("p_toxic", F.lit(2)), labels)
     assert got.columns == [*docs.columns, "p_low_quality", "p_toxic", "rejected"]
     new = [r for r in got.collect() if 200 <= r.doc_id < 300]
     assert np.mean([r.rejected == (r.doc_id % 3 < 2) for r in new]) > 0.95

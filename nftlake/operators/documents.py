@@ -13,14 +13,17 @@ from nftlake.sources.locations import checkpoint_root
 SENT_KEYS = 200_000
 
 
-def rows_of(df: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``df`` with one of the ``chosen`` keys. Few keys are broadcast, so ``df`` is not shuffled."""
+def rows_of(df: DataFrame, chosen: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` with one of the ``chosen`` keys, or with none of them if ``how`` is left_anti.
+
+    Few keys are broadcast, so ``df`` is not shuffled.
+    """
     checkpoint_root(df.sparkSession)
     chosen = chosen.select(*[F.col(k).alias("__" + k) for k in keys]).distinct().checkpoint()
     if chosen.count() <= SENT_KEYS:
         chosen = F.broadcast(chosen)
     same: Column = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("__" + k)) for k in keys])
-    return df.join(chosen, same, "left_semi")
+    return df.join(chosen, same, how)
 
 
 def least_document(df: DataFrame, keys: list[str], columns: list[str], ties: tuple[str, ...] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ figures are then plain aggregations with map-side partial steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nftlake.functions.wei import ZERO_ADDRESS, to_wei, wei_difference
@@ -117,3 +117,31 @@ def wash_trade_cycles(transfers: DataFrame, max_hops: int = 3, within_days: int
     for r in runs[1:]:
         out = out.unionByName(r)
     return out
+
+
+def resale_waiting_curve(transfers: DataFrame) -> DataFrame:
+    """Per collection and days since minting: the share of tokens not yet resold (Kaplan-Meier estimate).
+
+    Tokens that were never resold count as waiting until the last transfer of
+    the table. There is a row for each number of days after which a token was
+    resold; at_risk counts the tokens that waited at least that long.
+    """
+    t = transfers.where("block_timestamp is not null").select(
+        *TOKEN, F.unix_micros("block_timestamp").alias("at"), "from_address", to_wei("value").alias("wei"))
+    last = t.agg(F.max("at")).first()[0]
+    minted = t.where(F.col("from_address") == ZERO_ADDRESS).groupBy(*TOKEN).agg(F.min("at").alias("minted"))
+    # A sale time counts once, so a token that is sold very often is small before the join.
+    sales = t.where((F.col("wei") > 0) & (F.col("from_address") != ZERO_ADDRESS)).select(
+        *[F.col(c).alias("sold_" + c) for c in TOKEN], F.col("at").alias("sold")).distinct()
+    same = [F.col(c).eqNullSafe(F.col("sold_" + c)) for c in TOKEN]
+    first = minted.join(sales, [*same, F.col("sold") > F.col("minted")], "left").groupBy(*TOKEN, "minted").agg(
+        F.min("sold").alias("sold"))
+    wait = F.floor((F.coalesce("sold", F.lit(last)) - F.col("minted")) / F.lit(86_400_000_000)).cast("bigint")
+    days = first.groupBy("nft_address", wait.alias("wait_days")).agg(
+        F.count(F.lit(1)).alias("tokens"), F.count("sold").alias("resold"))
+    # One row per collection and day: short histories however many tokens.
+    longest_first = Window.partitionBy("nft_address").orderBy(F.col("wait_days").desc())
+    resold = days.withColumn("at_risk", F.sum("tokens").over(longest_first)).where("resold > 0")
+    so_far = Window.partitionBy("nft_address").orderBy("wait_days")
+    return resold.select("nft_address", "wait_days", "at_risk", "resold",
+                         F.product(1 - F.col("resold") / F.col("at_risk")).over(so_far).alias("unsold_share"))

@@ -350,3 +350,8 @@ def crawl_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored items of each collection compared with the totals that the API reported."""
     return history.crawl_completeness(read_crawl_progress(spark, tables_dir), read_token_raw(spark, tables_dir),
                                       read_transfers(spark, tables_dir), read_trade_raw(spark, tables_dir))
+
+
+def resale_waiting_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long minted tokens of each collection wait for their first resale."""
+    return holdings.resale_waiting_curve(read_transfers(spark, tables_dir))

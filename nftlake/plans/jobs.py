@@ -14,19 +14,22 @@ import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nftlake.functions.time import utc_month_label
 from nftlake.functions.wei import to_wei
-from nftlake.operators import catalog, history, ingest, pricing, ranking, tokens as tok, traders, trends, valuation
+from nftlake.operators import catalog, consolidate, history, ingest, pricing, ranking, statements, tokens as tok
+from nftlake.operators import traders, trends, valuation
 from nftlake.sources import files, locations, sinks
 from nftlake.sources.schemas import TRANSFER_COLUMNS
 from nftlake.sources.tables import (
     read_api_pages,
     read_collection_list,
     read_crawl_progress,
+    read_table,
     read_token_raw,
     read_trade_raw,
     read_transfers,
@@ -340,3 +343,18 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame
         spark, reports.gain_distribution(stored["dashboard/report_collection_gain"]), "dashboard/report_gain_distribution")
     counts = [(name.split("/", 1)[1], df.count()) for name, df in stored.items()]
     return spark.createDataFrame(counts, "sheet string, rows bigint")
+
+
+def wallet_annual_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly statement of each wallet's tokens at cost, replacing the previous table."""
+    return _store(spark, statements.wallet_annual_statement(read_transfers(spark, tables_dir)), "wallet_annual_statement")
+
+
+def consolidate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrites the three raw tables with one address per collection and each item once; reports what changed."""
+    reports = []
+    for name, keys in consolidate.ITEM_KEYS.items():
+        raw = read_table(spark, tables_dir, name)
+        kept = _store(spark, consolidate.one_row_per_item(raw, keys), f"consolidated/{name}.parquet")
+        reports.append(consolidate.consolidation_report(raw, kept).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)

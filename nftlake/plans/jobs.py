@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from nftlake.functions.time import utc_month_label
 from nftlake.functions.wei import to_wei
-from nftlake.operators import catalog, consolidate, history, ingest, pricing, ranking, statements, tokens as tok
+from nftlake.operators import catalog, consolidate, features, history, ingest, pricing, ranking, statements
+from nftlake.operators import tokens as tok
 from nftlake.operators import traders, trends, valuation
 from nftlake.sources import files, locations, sinks
 from nftlake.sources.schemas import TRANSFER_COLUMNS
@@ -350,6 +351,11 @@ def wallet_annual_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, statements.wallet_annual_statement(read_transfers(spark, tables_dir)), "wallet_annual_statement")
 
 
+def sale_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each paid transfer with what was known before it, replacing the previous feature table."""
+    return _store(spark, features.sale_price_features(read_transfers(spark, tables_dir)), "sale_price_features")
+
+
 def consolidate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrites the three raw tables with one address per collection and each item once; reports what changed."""
     reports = []

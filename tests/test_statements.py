@@ -1,10 +1,10 @@
-"""Yearly statements, resale waits and consolidated raw tables. Transfers and documents are made up for the tests."""
+"""Yearly statements, sale features, resale waits and consolidated raw tables. Transfers and documents are made up for the tests."""
 
 import datetime as dt
 
 import pytest
 
-from nftlake.operators import consolidate, holdings, statements
+from nftlake.operators import consolidate, features, holdings, statements
 from nftlake.plans import jobs
 from nftlake.sources.schemas import TABLES
 from nftlake.sources.tables import read_table
@@ -65,3 +65,15 @@ def test_consolidating_twice_changes_nothing(spark, data_root):
         assert once.schema == TABLES[name] and once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()
         report = consolidate.consolidation_report(once, again)
         assert report.where("spellings > 1 or rows_before <> rows_after").isEmpty()
+
+
+def test_sales_know_only_what_came_before(spark):
+    moves = [r.transfer(token="1", t=r.ts(0, 30), value="10", to="0xb"),
+             r.transfer(token="1", t=r.ts(7, 30), value="20", to="0xb", block=2),  # exactly a week later
+             r.transfer(token="1", t=r.ts(7, 30), value="40", to=None, block=3),
+             r.transfer(token="2", t=r.ts(7, 31), value="60", to="0xb", block=4),
+             r.transfer(token="1", t=r.ts(7, 32), value="1", to=None, block=5)]
+    got = {x.wei: (x.last_wei, x.week_sales, x.week_avg_wei, x.buyer_sales) for x in
+           features.sale_price_features(r.transfers(spark, moves + moves[:2])).collect()}
+    assert got == {10: (None, 0, None, 0), 20: (10, 1, 10.0, 1), 40: (10, 1, 10.0, 0), 60: (None, 2, 30.0, 2),
+                   1: (40, 3, 40.0, 0)}

@@ -18,7 +18,7 @@ import numpy as np
 
 _RUN = re.compile(r"\s\s|\0").search
 # Words remembered per worker before the memory starts afresh.
-_MEMORY = 1_500_000
+_MEMORY = 600_000
 
 
 class TextEncoder:

@@ -35,17 +35,17 @@ def fetch_pages(worklist: DataFrame, fetch: Fetch, feed: str, page_size: int = 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for address, cursor in zip(batch["nft_address"], batch["api_cursor"]):
                 cursor = None if pd.isna(cursor) else cursor
                 while True:
                     page = fetch(feed, address, cursor, page_size)
                     if page is None:
                         break
-                    out.append((feed, address, dt.datetime.now(dt.timezone.utc), json.dumps(page)))
+                    # Pages go out one by one: a long crawl never stays in memory.
+                    row = (feed, address, dt.datetime.now(dt.timezone.utc), json.dumps(page))
+                    yield pd.DataFrame([row], columns=API_PAGES.fieldNames())
                     cursor = page.get("cursor")
                     if not page.get("result") or not cursor:
                         break
-            yield pd.DataFrame(out, columns=API_PAGES.fieldNames())
 
     return work.mapInPandas(run, API_PAGES)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nftlake.operators import affinity, catalog, graph, history, holdings, learn, market, price_index, pricing
+from nftlake.operators import affinity, catalog, forecast, graph, history, holdings, learn, market, price_index, pricing
 from nftlake.operators import reports, trades, traders, trends
 from nftlake.operators import tokens as tok
 from nftlake.operators import valuation
@@ -321,6 +321,11 @@ def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_index.repeat_sales_price_index(read_transfers(spark, tables_dir))
 
 
+def weekly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each collection's expected paid volume in the coming four weeks."""
+    return forecast.weekly_volume_forecast(read_transfers(spark, tables_dir), 4)
+
+
 def collection_buyer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five collections whose buyers overlap most with each collection's."""
     return affinity.collection_buyer_overlap(read_transfers(spark, tables_dir), 5)

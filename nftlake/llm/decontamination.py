@@ -110,7 +110,7 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, reworded: float = 0.5,
-               copied: float = 0.75) -> DataFrame:
+               copied: float = 0.6) -> DataFrame:
     """The benchmark items (item_id, text and optionally answer) that documents (doc_id, text) hold.
 
     Returns doc_id, item_id, cosine and common, the share of the item's

@@ -16,10 +16,20 @@ def shared_folder(spark: SparkSession, prefix: str) -> str:
     return fresh_folder(checkpoint_root(spark), prefix)
 
 
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Has the storage client delete a folder that this application made, once the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def written(df: DataFrame, prefix: str) -> DataFrame:
-    """``df`` written once to shared storage and read back: it cuts the lineage and survives lost executors."""
+    """``df`` written once to shared storage and read back: it cuts the lineage and survives lost executors.
+
+    The folder is deleted when the application ends; until then results may still read it.
+    """
     path = shared_folder(df.sparkSession, prefix)
     df.write.option("compression", "zstd").parquet(path)
+    delete_at_end(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -27,8 +27,8 @@ ITEMS = 5_000
 WINDOW, STEP = 32, 8
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """The inverse frequency of every hashed word, counted over all of ``docs``: an array of fixed size."""
+def word_weights(docs: DataFrame) -> tuple[np.ndarray, float]:
+    """The inverse frequency of every hashed word in all of ``docs``, an array of fixed size, and the logarithm of all words."""
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -49,7 +49,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     for r in docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
             count, "start long, seen binary").groupBy("start").applyInPandas(add, "start long, seen binary").collect():
         seen[r.start:r.start + 4096] = np.frombuffer(r.seen, "i8")
-    return np.log((seen.sum() + 2) / (seen + 1)).astype("f4")
+    return np.log((seen.sum() + 2) / (seen + 1)).astype("f4"), float(np.log(seen.sum() + 2))
 
 
 def _item_features(text: bytes, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +109,18 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - state.bit_count()
 
 
+def _passages(text: list[int], n: int) -> list[list[int]]:
+    """The parts of a span that are compared with an item of ``n`` words: twice its length, or all of it for long items."""
+    if 2 * n >= min(len(text), WINDOW):
+        return [text]
+    return [text[i:i + 2 * n] for i in range(0, len(text) - n, max(1, n // 2))]
+
+
+def _holds(text: list[int], item: list[int]) -> bool:
+    """Whether the item's words stand in the text one after another."""
+    return any(text[i:i + len(item)] == item for i, x in enumerate(text) if x == item[0])
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, reworded: float = 0.5,
                copied: float = 0.6) -> DataFrame:
     """The benchmark items (item_id, text and optionally answer) that documents (doc_id, text) hold.
@@ -118,7 +130,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, rewo
     item at most, has in order. A pair counts from a share of
     ``copied``, or of ``reworded`` if most words of the answer are there too,
     and never if the words present carry less than ``reworded`` of the item's
-    weight.
+    weight. An item with changed or missing words must also have enough rare
+    ones in common to be no matter of chance in a corpus of this size; a short
+    item of frequent words therefore counts only where it stands word for word.
     Items without words and NULL texts match nothing; repeated rows give
     repeated matches. Other columns are ignored.
     """
@@ -126,17 +140,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, rewo
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"),
                              answer.alias("answer")).where(r"text rlike '\\S'")
-    weights, out = None, None
+    weights, chance, out = None, 0.0, None
     rows = items.toLocalIterator()
     while block := [r for _, r in zip(range(ITEMS), rows, strict=False)]:
-        weights = word_weights(docs) if weights is None else weights
+        if weights is None:
+            weights, chance = word_weights(docs)
         found = _find_block(docs, block, weights, latent_space(spark.createDataFrame(
-            [(i, r.text) for i, r in enumerate(block)], "item long, text string"), weights), cosine, reworded, copied)
+            [(i, r.text) for i, r in enumerate(block)], "item long, text string"), weights), chance, cosine, reworded, copied)
         out = found if out is None else out.unionByName(found)
     return out if out is not None else spark.createDataFrame([], "doc_id long, item_id long, cosine double, common double")
 
 
-def _find_block(docs, block, weights, space, cosine, reworded, copied) -> DataFrame:
+def _find_block(docs, block, weights, space, chance, cosine, reworded, copied) -> DataFrame:
     used, rows = space
     words = [word_hashes([r.text.encode()])[0] for r in block]
     answers = [word_hashes([r.answer.encode()])[0] if r.answer else w[-max(1, len(w) // 4):]
@@ -208,11 +223,18 @@ def _find_block(docs, block, weights, space, cosine, reworded, copied) -> DataFr
                 best: dict[tuple[int, int], tuple[float, float]] = {}
                 for d, j, s, e, near in ((*pair, *span) for pair, own in spans.items() for span in own):
                     n = len(words[j])
-                    text = all_words[max(bounds[d], s - n):min(bounds[d + 1], e + n)].tolist()
-                    shared = sum(worth[j][w] for w in worth[j].keys() & set(text))
+                    span = all_words[max(bounds[d], s - n):min(bounds[d + 1], e + n)].tolist()
+                    common, text = max(((common_subsequence(words[j], part), part) for part in _passages(span, n)),
+                                       key=lambda x: x[0])
+                    present = worth[j].keys() & set(text)
+                    shared = sum(worth[j][w] for w in present)
                     if shared < reworded * sum(worth[j].values()):
                         continue
-                    common = common_subsequence(words[j], text) / n
+                    # Twice n words hold under 4 ** n subsequences, and each could begin at any word of the corpus.
+                    evidence = shared * min(1.0, common / len(present))
+                    if evidence < chance + n * np.log(4) and not _holds(span, words[j]):
+                        continue
+                    common /= n
                     if common >= copied or common >= reworded and 2 * len(answers[j].intersection(text)) > len(answers[j]):
                         best[d, j] = max(best.get((d, j), (0.0, 0.0)), (common, near))
                 if best:

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -97,7 +96,8 @@ def test_most_reworded_items_are_found_and_no_others(spark, share):
         rows.append((i, " ".join(say(80) + changed + say(80))))
     rows += [(i, " ".join(say(400))) for i in range(1_000, 1_300)]
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
-    found = {(x.doc_id, x.item_id) for x in find_items(spark.createDataFrame(rows, "doc_id long, text string"), bench).where(
-        F.col("item_id") < 100).collect()}
+    found = {(x.doc_id, x.item_id) for x in find_items(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()}
     assert sum((i, i) in found for i in range(100)) >= 90
-    assert sum(d != i for d, i in found) <= 1
+    text, item = dict(rows), {i: " ".join(w) for i, w in items}
+    # Other documents hold an item only where it stands by chance, word for word.
+    assert all(f" {item[i]} " in f" {text[d]} " for d, i in found if d != i)

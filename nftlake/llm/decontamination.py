@@ -230,9 +230,9 @@ def _find_block(docs, block, weights, space, chance, cosine, reworded, copied) -
                     shared = sum(worth[j][w] for w in present)
                     if shared < reworded * sum(worth[j].values()):
                         continue
-                    # Twice n words hold under 4 ** n subsequences, and each could begin at any word of the corpus.
+                    # Twice n words hold under 4 ** n subsequences; each could begin at any word of the corpus, for any item.
                     evidence = shared * min(1.0, common / len(present))
-                    if evidence < chance + n * np.log(4) and not _holds(span, words[j]):
+                    if evidence < chance + np.log(len(words)) + n * np.log(4) and not _holds(span, words[j]):
                         continue
                     common /= n
                     if common >= copied or common >= reworded and 2 * len(answers[j].intersection(text)) > len(answers[j]):

@@ -34,9 +34,11 @@ def page_items(pages: DataFrame, feed: str, fields: Sequence[str]) -> tuple[Data
     A page is good when its body is a valid JSON object whose ``result`` is
     a list. ``items`` has one row per element, with the page columns, the
     element's position, ``item`` (its parsed ``fields``) and ``item_json``
-    (its text).
+    (its text). A small file can hold many long pages, so pages are spread
+    over the tasks before they are parsed.
     """
-    p = J.with_document(pages.where(F.col("feed") == F.lit(feed)).select(*PAGE_COLUMNS), ["result"], "body")
+    own = pages.where(F.col("feed") == F.lit(feed)).select(*PAGE_COLUMNS).repartition("fetched_at", "body")
+    p = J.with_document(own, ["result"], "body")
     tagged = p.select(*PAGE_COLUMNS, F.explode(F.array(
         F.when(J.is_object("doc"), J.elements(J.field("doc", "result"))))).alias("result"))
     bad = tagged.where(F.col("result").isNull()).select(*PAGE_COLUMNS, F.lit("bad_page").alias("reason"))

@@ -79,11 +79,10 @@ def run_pending_days(spark: SparkSession, tables_dir: str, state: str, until: dt
     runs = seen.join(both, ["run_day", "feed"], "left").select(
         "run_day", "feed", "pages", F.coalesce("bad_pages", F.lit(0)).cast("bigint").alias("bad_pages"),
         F.coalesce("added", F.lit(0)).cast("bigint").alias("added"))
-    # Days times three feeds: a few rows, so one file.
-    found = runs.coalesce(1).persist()
-    if found.count():
-        write_overwrite(found, f"{state}/runs/call={call}")
-    found.unpersist()
+    # Days times three feeds are a few rows, but only once they are counted: until then one task would do all the counting.
+    found = runs.checkpoint()
+    if not found.isEmpty():
+        write_overwrite(found.coalesce(1), f"{state}/runs/call={call}")
     return run_log(spark, state)
 
 

@@ -4,9 +4,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from nftlake.operators import ingest
 from nftlake.plans import daily_ingestion as daily
 from nftlake.sources.schemas import TABLES
+from nftlake.sources.sinks import write_overwrite
 from nftlake.streaming import ingest as ingest_streams
 from tests import rows as r
 
@@ -75,6 +78,30 @@ def test_a_call_that_stopped_half_way_is_written_anew(spark, source, tmp_path):
     assert counts(daily.run_pending_days(spark, source, state)) == WANT
 
 
+def test_the_run_log_is_counted_before_it_becomes_one_file(spark, source, tmp_path, monkeypatch):
+    plans = {}
+
+    def write(df, path):
+        plans[path.removeprefix(f"{tmp_path}/state/")] = df._jdf.queryExecution().toString()
+        write_overwrite(df, path)
+
+    monkeypatch.setattr(daily, "write_overwrite", write)
+    assert counts(daily.run_pending_days(spark, source, f"{tmp_path}/state")) == WANT
+    assert "Coalesce 1" in plans["runs/call=0"] and "Aggregate" not in plans["runs/call=0"]
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    rows = [("tokens", "0xc1", r.ts(0, n), page([token(n)])) for n in range(50)]
+    r.pages(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/pages")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        items, _ = ingest.page_items(spark.read.parquet(f"{tmp_path}/pages"), "tokens", ["token_id"])
+        assert items.select(F.spark_partition_id()).distinct().count() > 1 and items.count() == 50
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_days_add_up_to_what_ingesting_all_pages_adds(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     added = {x[0]: x[1] for x in daily.daily_ingestion_runs(spark, tables).groupBy("feed").sum("added").collect()}

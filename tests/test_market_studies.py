@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from nftlake.operators import affinity, history, holdings, price_index
@@ -79,6 +80,21 @@ def test_overlap_in_tiles_and_parts_equals_counting(spark, monkeypatch, tile):
     assert sorted((*x[:4], round(x[4], 9)) for x in got) == sorted((*x[:4], round(x[4], 9)) for x in want)
 
 
+def test_purchases_go_only_to_tiles_where_they_can_count(spark):
+    # Buyer 1 has one collection, buyer 2 two of one tile, buyer 3 one in each of two tiles out of many.
+    rows = [(0, 1), (1, 2), (2, 2), (3, 3), (900, 3)]
+    got = affinity.tile_entries(spark.createDataFrame(rows, "number long, buyer long"), 10).collect()
+    assert sorted((x.low, x.high, x.number) for x in got) == [(0, 0, 1), (0, 0, 2), (0, 90, 3), (0, 90, 900)]
+
+
+def test_a_tile_passes_on_only_the_closest_collections():
+    # One buyer has bought everything, so all 400 collections overlap.
+    rows = pd.DataFrame({"low": 0, "high": 0, "number": np.arange(400), "buyer": 7, "buyers": np.arange(400) + 1})
+    got = pd.concat(affinity.closest_in_tiles(iter([rows[:150], rows[150:]]), 400, 5))
+    assert len(got) == 2000 and set(got["shared"]) == {1}
+    assert got["b"][got["a"] == 3].tolist() == [1, 2, 4, 5, 6]
+
+
 def test_recommendations_are_new_and_to_the_buyers_taste(spark):
     rows = purchases(spark)
     bought = {(x["to_address"], x["nft_address"]) for x in rows}

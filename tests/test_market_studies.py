@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -95,6 +96,22 @@ def test_a_tile_passes_on_only_the_closest_collections():
     assert got["b"][got["a"] == 3].tolist() == [1, 2, 4, 5, 6]
 
 
+def test_counting_needs_no_more_memory_for_more_purchases():
+    def batches(n):
+        for i in range(n):
+            buyer = np.arange(i * 2500, i * 2500 + 2500).repeat(4)
+            yield pd.DataFrame({"low": 0, "high": 0, "number": np.tile(np.arange(4), 2500), "buyer": buyer, "buyers": n * 2500})
+
+    peaks = []
+    for n in (5, 100):
+        tracemalloc.start()
+        got = pd.concat(affinity.closest_in_tiles(batches(n), 10, 2))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert len(got) == 8 and set(got["shared"]) == {n * 2500}
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_recommendations_are_new_and_to_the_buyers_taste(spark):
     rows = purchases(spark)
     bought = {(x["to_address"], x["nft_address"]) for x in rows}

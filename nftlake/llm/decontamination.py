@@ -116,6 +116,19 @@ def _passages(text: list[int], n: int) -> list[list[int]]:
     return [text[i:i + 2 * n] for i in range(0, len(text) - n, max(1, n // 2))]
 
 
+def _closest(item: list[int], span: list[int], least: float) -> tuple[int, list[int]]:
+    """The first passage of the span that has most of the item's words in order, and how many; none below ``least`` of them.
+
+    Passages that hold too few of the words in any order are not read word by word.
+    """
+    common, text = 0, []
+    for part in _passages(span, len(item)):
+        held = sum(map(set(part).__contains__, item))
+        if held > common and held / len(item) >= least and (n := common_subsequence(item, part)) > common:
+            common, text = n, part
+    return common, text
+
+
 def _holds(text: list[int], item: list[int]) -> bool:
     """Whether the item's words stand in the text one after another."""
     return any(text[i:i + len(item)] == item for i, x in enumerate(text) if x == item[0])
@@ -158,6 +171,9 @@ def _find_block(docs, block, weights, space, chance, cosine, reworded, copied) -
                for r, w in zip(block, words, strict=True)]
     # What each word of an item is worth: chance matches are made of frequent words.
     worth = [dict(zip(w.tolist(), weights[w % np.uint64(FEATURES)].tolist(), strict=True)) for w in words]
+    whole_worth = [sum(w.values()) for w in worth]
+    # Twice n words hold under 4 ** n subsequences; each could begin at any word of the corpus, for any item.
+    no_chance = [chance + np.log(len(words)) + len(w) * np.log(4) for w in words]
     ids, words, answers = [r.item_id for r in block], [w.tolist() for w in words], [set(a.tolist()) for a in answers]
 
     def search(batches: Iterator) -> Iterator:
@@ -165,6 +181,8 @@ def _find_block(docs, block, weights, space, chance, cosine, reworded, copied) -
 
         number = np.full(FEATURES, -1)
         number[used] = np.arange(len(used))
+        # The last row is for words that no item has.
+        weighted = np.concatenate([weights[used][:, None] * rows, np.zeros((1, rows.shape[1]), "f4")])
         latent = np.zeros((len(words), rows.shape[1]), "f4")
         for i, w in enumerate(words):
             f = np.array(w, "u8") % np.uint64(FEATURES)
@@ -199,14 +217,13 @@ def _find_block(docs, block, weights, space, chance, cosine, reworded, copied) -
                     of = np.searchsorted(first, stretch, "right") - 1
                     place = (bounds[of] + (stretch - first[of]) * STEP)[:, None] + np.arange(STEP)
                     inside = place < bounds[of + 1][:, None]
-                    f = feature[np.minimum(place, len(feature) - 1)]
-                    inside &= number[f] >= 0
+                    column = np.where(inside, number[feature[np.minimum(place, len(feature) - 1)]], -1)
+                    # Words of items come first, so that rounding does not depend on the words between them.
+                    column = np.take_along_axis(column, np.argsort(column < 0, axis=1, kind="stable"), 1)
                     flat = np.zeros((len(stretch) + 1, rows.shape[1]), "f4")
-                    held, column = np.nonzero(inside)
-                    begin = np.flatnonzero(np.diff(held, prepend=-1))
-                    if len(held):
-                        f = f[held, column]
-                        flat[held[begin]] = np.add.reduceat(weights[f][:, None] * rows[number[f]], begin)
+                    for k in range(1, STEP):
+                        flat[:-1] += weighted[column[:, k]]
+                    flat[:-1] += weighted[column[:, 0]]
                     z = np.zeros((len(s), rows.shape[1]), "f4")
                     for k in range(WINDOW // STEP):
                         z += flat[np.where(a + k < b, np.searchsorted(stretch, a + k), len(stretch))]
@@ -224,15 +241,16 @@ def _find_block(docs, block, weights, space, chance, cosine, reworded, copied) -
                 for d, j, s, e, near in ((*pair, *span) for pair, own in spans.items() for span in own):
                     n = len(words[j])
                     span = all_words[max(bounds[d], s - n):min(bounds[d + 1], e + n)].tolist()
-                    common, text = max(((common_subsequence(words[j], part), part) for part in _passages(span, n)),
-                                       key=lambda x: x[0])
+                    # No passage has more of the item's weight than the whole span.
+                    shared = sum(worth[j][w] for w in worth[j].keys() & set(span))
+                    if shared < reworded * whole_worth[j] or shared < no_chance[j] and not _holds(span, words[j]):
+                        continue
+                    common, text = _closest(words[j], span, min(copied, reworded))
                     present = worth[j].keys() & set(text)
                     shared = sum(worth[j][w] for w in present)
-                    if shared < reworded * sum(worth[j].values()):
+                    if not common or shared < reworded * whole_worth[j]:
                         continue
-                    # Twice n words hold under 4 ** n subsequences; each could begin at any word of the corpus, for any item.
-                    evidence = shared * min(1.0, common / len(present))
-                    if evidence < chance + np.log(len(words)) + n * np.log(4) and not _holds(span, words[j]):
+                    if shared * min(1.0, common / len(present)) < no_chance[j] and not _holds(span, words[j]):
                         continue
                     common /= n
                     if common >= copied or common >= reworded and 2 * len(answers[j].intersection(text)) > len(answers[j]):

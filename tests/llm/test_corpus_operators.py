@@ -172,6 +172,17 @@ def test_lines_that_stand_twice_in_the_first_document_are_aligned():
         assert len(found) == (decontamination.common_subsequence(early, late) if early else 0)
 
 
+def test_only_passages_with_enough_words_of_an_item_are_read_in_order(monkeypatch):
+    r, read, count = random.Random(6), [], decontamination.common_subsequence
+    monkeypatch.setattr(decontamination, "common_subsequence", lambda a, b: read.append(b) or count(a, b))
+    for _ in range(300):
+        item, span = (r.choices(range(r.choice([8, 40])), k=k) for k in (10, 70))
+        want = max(((count(item, p), p) for p in decontamination._passages(span, 10)), key=lambda x: x[0])
+        assert decontamination._closest(item, span, 0.5) == want if want[0] >= 5 else True
+    read.clear()
+    assert decontamination._closest(list(range(10)), list(range(6, 80)), 0.5) == (0, []) and not read
+
+
 def test_benchmark_items_are_found_copied_and_reworded(spark, nothing):
     item = made_up(21, 40)
     changed = " ".join(w if i % 5 else "other" for i, w in enumerate(item.split()))

@@ -44,6 +44,25 @@ def test_encoder_equals_the_tokenizer():
     assert [np.frombuffer(x, "<u4").tolist() for x in enc.encode(texts)] == want
 
 
+def test_words_and_marks_are_encoded_as_the_tokenizer_does():
+    enc, r = TextEncoder(default_tokenizer()), random.Random(8)
+    parts = ["word", "don", "'t", "'", "’s", ".", ",", "...", "é", "Éa", "ñ", "×", "12", "3", "²", "_", "漢", "\t", " ", "\n", "ß", "ÿ"]
+    texts = ["".join(r.choices(parts, k=r.randint(1, 12))) for _ in range(3000)]
+    assert enc.encode(texts) == [enc.ids(t) for t in texts]
+
+
+def test_frequent_words_stay_known(monkeypatch):
+    from nftlake.llm import encoding
+
+    monkeypatch.setattr(encoding, "_MEMORY", 50)
+    enc, learned = TextEncoder(default_tokenizer()), []
+    learn = enc._learn
+    monkeypatch.setattr(enc, "_learn", lambda words: (learned.extend(words), learn(words)))
+    for i in range(20):
+        enc.encode([f"the frequent {made_up(i, 30)}"])
+    assert learned.count(" frequent") == 1
+
+
 def test_token_files_round_trip_and_single_documents(docs, nothing):
     files = token_files.write_token_files(docs, default_tokenizer())
     back = token_files.read_token_files(files).collect()

@@ -112,6 +112,15 @@ def test_counting_needs_no_more_memory_for_more_purchases():
     assert peaks[1] < 1.5 * peaks[0]
 
 
+def test_similarities_take_less_memory_than_the_counts():
+    shared = np.random.default_rng(1).integers(0, 5, (1000, 1000), "i4")
+    tracemalloc.start()
+    row, column = affinity.most_similar(shared, np.full(1000, 9), np.full(1000, 9), 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(row) == 20_000 and (shared[row, column] == 4).all() and peak < shared.nbytes
+
+
 def test_recommendations_are_new_and_to_the_buyers_taste(spark):
     rows = purchases(spark)
     bought = {(x["to_address"], x["nft_address"]) for x in rows}
